@@ -96,8 +96,8 @@ def clean_geolocation(raw: DataFrame) -> DataFrame:
     """
     typed = raw.select(
         lenient_int("geolocation_zip_code_prefix").alias("zip_prefix"),
-        F.round("geolocation_lat", 3).alias("latitude"),
-        F.round("geolocation_lng", 3).alias("longitude"),
+        F.round(F.col("geolocation_lat").try_cast("double"), 3).alias("latitude"),
+        F.round(F.col("geolocation_lng").try_cast("double"), 3).alias("longitude"),
         title_case("geolocation_city").alias("city"),
         F.upper("geolocation_state").alias("state"),
     )
@@ -262,6 +262,9 @@ def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     it is broadcast.
     """
     lookup = translation.select("product_category_name", "product_category_name_english")
+    measures = ("product_name_length", "product_description_length", "product_photos_qty", "product_weight_g",
+                "product_length_cm", "product_height_cm", "product_width_cm")
+    products = products.withColumns({c: F.col(c).try_cast("bigint") for c in measures if c in products.columns})
     joined = products.join(F.broadcast(lookup), "product_category_name", "left")
     dims = [F.col(c).cast("double") for c in ("product_length_cm", "product_height_cm", "product_width_cm")]
     return joined.select(

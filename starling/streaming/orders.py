@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from starling.functions import wall_clock_ts
 from starling.plans.conformed import LATEST_COLUMNS, merge_captures, parse_order_captures
 from starling.schemas import RAW_SCHEMAS
-from starling.streaming.common import drain, event_time, file_stream, read_batches, write_batch
+from starling.streaming.common import drain, file_stream, read_batches, write_batch
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("orders", T.LongType()),
@@ -18,24 +18,25 @@ HOURLY_SCHEMA = T.StructType([
 
 # ------------------------------------------------------------ hourly counts
 
-def start_hourly_counts(orders: DataFrame, checkpoint: str, sink: str, lateness: str = "400 days",
-                        trigger: dict | None = None):
-    """Distinct orders per purchase hour, tolerant of rows months late.
+def start_hourly_counts(orders: DataFrame, checkpoint: str, sink: str, trigger: dict | None = None):
+    """Distinct orders per purchase hour, however late a capture arrives.
 
     A stateful dedup on (order_id, hour) passes each order once per hour
-    window; the watermark only bounds how long that state is kept, so it is
-    set beyond the longest expected lateness.  Each micro-batch adds its new
-    distinct orders per hour as a delta keyed by the batch id.
+    window.  It runs without a watermark: a watermark would drop rows whose
+    purchase time lies further behind the latest one seen than its delay, and
+    stale captures delivered early make that gap years wide.  The state holds
+    one key per distinct (order, hour), spread over the shuffle partitions
+    (use the RocksDB state store provider for large streams).  Each
+    micro-batch adds its new distinct orders per hour as a delta keyed by the
+    batch id, so a replayed batch replaces its own delta.
     """
     captures = orders.where(F.col("order_id").isNotNull()).select(
         "order_id", wall_clock_ts("order_purchase_timestamp").alias("ts")
     ).where(F.col("ts").isNotNull())
     keyed = captures.select(
-        "order_id",
-        F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("window_start"),
-        event_time(F.col("ts")).alias("event_time"),
+        "order_id", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("window_start")
     )
-    firsts = keyed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["order_id", "window_start"])
+    firsts = keyed.dropDuplicates(["order_id", "window_start"])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))

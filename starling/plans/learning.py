@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions import great_circle_km
-from starling.plans.analytics import Marketplace, customer_rfm, customer_places, order_values
+from starling.plans.analytics import Marketplace, customer_rfm, order_values
 from starling.plans.geo import geo_prefix_centroids
 from starling.session import shared_root
 
@@ -218,8 +218,3 @@ def customer_segments_kmeans_query(spark: SparkSession, raw_root: str) -> DataFr
     m = Marketplace(spark, raw_root)
     return customer_segments_kmeans(customer_rfm(m.lines, m.silver.customers))
 
-
-__all__ = [
-    "customer_places", "customer_segments_kmeans", "delivery_days_regression", "low_review_classifier",
-    "order_features",
-]

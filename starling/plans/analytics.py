@@ -324,7 +324,7 @@ def freight_ratio_outliers(lines: DataFrame, products: DataFrame, sigmas: float
         df.join(stats, "category")
         .where(F.col("ratio") > F.col("mu") + sigmas * F.col("sd"))
         .select("order_id", "order_item_id", "category", "ratio",
-                ((F.col("ratio") - F.col("mu")) / F.col("sd")).alias("z"))
+                F.try_divide(F.col("ratio") - F.col("mu"), F.col("sd")).alias("z"))
     )
 
 
@@ -387,7 +387,7 @@ def order_value_anomalies(lines: DataFrame, products: DataFrame, sigmas: float =
         orders.join(stats, ["category", "month"])
         .where(F.col("order_value") > F.col("mu") + sigmas * F.col("sd"))
         .select("order_id", "category", "month", "order_value",
-                ((F.col("order_value") - F.col("mu")) / F.col("sd")).alias("z"))
+                F.try_divide(F.col("order_value") - F.col("mu"), F.col("sd")).alias("z"))
     )
 
 

@@ -348,3 +348,69 @@ def check_primary_keys_query(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def check_foreign_keys_query(spark: SparkSession, raw_root: str) -> DataFrame:
     return foreign_key_orphans(gold_of(spark, raw_root).tables())
+
+
+# ------------------------------------------------------------ oracle SQL
+# DuckDB statements of the gold tables over the raw tables, composed from the
+# silver statements (``fact_key`` values are layout-dependent and not stated).
+
+def _silver_sql():
+    from starling.plans import silver as s
+
+    return s
+
+
+GEO_LOOKUP_SQL = GEO_LOOKUP_SQL_TEMPLATE.format(geo=_silver_sql().CLEAN_GEOLOCATION_SQL)
+
+DIM_CUSTOMERS_SQL = f"""
+SELECT c.customer_id AS customer_key, c.customer_id AS customer_id_original, c.customer_unique_id, c.zip_code,
+       c.city AS customer_city, c.state AS customer_state, g.latitude, g.longitude, g.geo_city, g.geo_state
+FROM ({_silver_sql().CLEAN_CUSTOMERS_SQL}) c LEFT JOIN ({GEO_LOOKUP_SQL}) g ON c.zip_code = g.zip_prefix
+"""
+
+DIM_SELLERS_SQL = f"""
+SELECT s.seller_id AS seller_key, s.seller_id AS seller_id_original, s.zip_code, s.city, s.state,
+       g.latitude, g.longitude
+FROM ({_silver_sql().CLEAN_SELLERS_SQL}) s LEFT JOIN ({GEO_LOOKUP_SQL}) g ON s.zip_code = g.zip_prefix
+"""
+
+DIM_PRODUCTS_SQL = f"""
+SELECT product_id AS product_key, product_id AS product_id_original, product_category,
+       CAST(product_weight_kg AS DOUBLE) AS product_weight_kg, product_volume_cm3
+FROM ({_silver_sql().CLEAN_PRODUCTS_SQL}) p
+"""
+
+DIM_DATE_ORACLE_SQL = DIM_DATE_SQL.format(orders=_silver_sql().CLEAN_ORDERS_SQL)
+
+
+def order_metrics_sql(fanout: bool = False) -> str:
+    s = _silver_sql()
+    total = "p.total * o.order_rows * greatest(coalesce(r.review_rows, 0), 1)" if fanout else "p.total"
+    return ORDER_METRICS_SQL.format(orders=s.CLEAN_ORDERS_SQL, payments=s.CLEAN_PAYMENTS_SQL,
+                                    reviews=s.CLEAN_REVIEWS_SQL, total_expr=total)
+
+
+FACT_ROWS_SQL = f"""
+SELECT i.order_id, m.customer_id AS customer_key, i.product_id AS product_key, i.seller_id AS seller_key,
+       d.date_key, m.order_purchase_timestamp, m.order_delivered_customer_date, m.delivered_date,
+       m.estimated_date, i.price AS item_price, i.freight_value AS item_freight_value,
+       m.total_order_value, m.avg_review_score, m.payment_types
+FROM ({_silver_sql().CLEAN_ORDER_ITEMS_SQL}) i JOIN ({order_metrics_sql()}) m ON i.order_id = m.order_id
+LEFT JOIN ({DIM_DATE_ORACLE_SQL}) d ON m.order_date = d.full_date
+"""
+
+
+def _orphan_sql(column: str, dim_sql: str) -> str:
+    return (
+        f"SELECT '{column}' AS fk_column, CAST({column} AS VARCHAR) AS key_value, count(*) AS fact_rows "
+        f"FROM f WHERE {column} IS NOT NULL AND {column} NOT IN "
+        f"(SELECT {column} FROM ({dim_sql}) x WHERE {column} IS NOT NULL) GROUP BY {column}"
+    )
+
+
+CHECK_FOREIGN_KEYS_SQL = f"WITH f AS ({FACT_ROWS_SQL})\n" + "\nUNION ALL\n".join([
+    _orphan_sql("customer_key", DIM_CUSTOMERS_SQL),
+    _orphan_sql("product_key", DIM_PRODUCTS_SQL),
+    _orphan_sql("seller_key", DIM_SELLERS_SQL),
+    _orphan_sql("date_key", DIM_DATE_ORACLE_SQL),
+])

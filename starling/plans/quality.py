@@ -42,7 +42,8 @@ NATURAL_KEYS = {
     "raw_geolocation": ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"),
 }
 
-# Columns parsed as integers / timestamps by the cleaning, per raw table.
+# Columns the silver cleaning parses as integers / timestamps, per raw table
+# (the carrier hand-off date passes through cleaning as text).
 INT_TEXT_COLUMNS = {
     "raw_customers": ("customer_zip_code_prefix",),
     "raw_geolocation": ("geolocation_zip_code_prefix",),
@@ -51,8 +52,8 @@ INT_TEXT_COLUMNS = {
     "raw_reviews": ("review_score",),
 }
 TIMESTAMP_TEXT_COLUMNS = {
-    "raw_orders": ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
-                   "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "raw_orders": ("order_purchase_timestamp", "order_approved_at", "order_delivered_customer_date",
+                   "order_estimated_delivery_date"),
     "raw_order_items": ("shipping_limit_date",),
     "raw_reviews": ("review_creation_date", "review_answer_timestamp"),
 }
@@ -304,3 +305,113 @@ def quarantine_rejected_rows_query(spark: SparkSession, raw_root: str) -> DataFr
     path = new_workdir(spark, "quarantine")
     rejected_rows(Tables(spark, raw_root)).write.mode("overwrite").parquet(path)
     return quarantine_counts(spark.read.parquet(path))
+
+
+# ------------------------------------------------------------ oracle SQL
+# DuckDB statements of the same reports over the raw tables as views.
+
+def _sql_parsers():
+    from starling.plans import silver as s
+
+    return s.int_sql, s.ts_sql
+
+
+RAW_ORPHAN_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}.{col}' AS relation, count(*) AS orphan_rows, count(DISTINCT {col}) AS orphan_keys "
+    f"FROM {child} c WHERE {col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+    for child, col, parent, pcol in RAW_RELATIONS
+)
+
+
+def payment_reconciliation_sql() -> str:
+    from starling.plans.conformed import latest_state_sql
+
+    return f"""
+WITH o AS ({latest_state_sql()}),
+i AS (SELECT * FROM (SELECT order_id, price, freight_value, row_number() OVER (
+        PARTITION BY order_id, order_item_id
+        ORDER BY (freight_value IS NOT NULL) DESC, price DESC NULLS LAST, freight_value DESC NULLS LAST) AS rn
+      FROM raw_order_items WHERE order_id IS NOT NULL AND price IS NOT NULL) WHERE rn = 1),
+it AS (SELECT order_id,
+              CAST(sum(CAST(price + coalesce(freight_value, 0) AS DECIMAL(18,4))) AS DOUBLE) AS items_total
+       FROM i GROUP BY order_id),
+p AS (SELECT * FROM (SELECT order_id, payment_value, row_number() OVER (
+        PARTITION BY order_id, payment_sequential ORDER BY payment_value) AS rn
+      FROM raw_payments WHERE order_id IS NOT NULL AND payment_value IS NOT NULL) WHERE rn = 1),
+pt AS (SELECT order_id, CAST(sum(CAST(payment_value AS DECIMAL(18,4))) AS DOUBLE) AS payments_total
+       FROM p GROUP BY order_id)
+SELECT o.order_id, it.items_total, pt.payments_total, pt.payments_total - it.items_total AS difference
+FROM o LEFT JOIN it ON o.order_id = it.order_id LEFT JOIN pt ON o.order_id = pt.order_id
+WHERE (it.items_total IS NULL) <> (pt.payments_total IS NULL)
+   OR abs(pt.payments_total - it.items_total) > 0.05
+"""
+
+
+CATEGORY_TRANSLATION_COVERAGE_SQL = """
+SELECT p.product_category_name, count(*) AS product_rows,
+       any_value(t.product_category_name_english) IS NOT NULL AS translated,
+       any_value(t.product_category_name_english) AS english
+FROM raw_products p LEFT JOIN raw_category_translation t ON p.product_category_name = t.product_category_name
+GROUP BY p.product_category_name
+"""
+
+
+def _duplicates_sql(name: str) -> str:
+    key = NATURAL_KEYS[name]
+    nn = " AND ".join(f"{k} IS NOT NULL" for k in key)
+    return (
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS total_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows, "
+        f"(SELECT count(*) FROM (SELECT {', '.join(key)} FROM {name} WHERE {nn} "
+        f"GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys"
+    )
+
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(_duplicates_sql(n) for n in RAW_TABLES)
+
+
+def _profile_sql(name: str) -> str:
+    from starling.schemas import RAW_SCHEMAS
+
+    parts = []
+    for f in RAW_SCHEMAS[name].fields:
+        text = isinstance(f.dataType, T.StringType)
+        longest = f"max(length({f.name}))" if text else "CAST(NULL AS INTEGER)"
+        parts.append(
+            f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+            f"count(*) - count({f.name}) AS null_count, count(DISTINCT {f.name}) AS distinct_values, "
+            f"CAST({longest} AS INTEGER) AS max_length FROM {name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in RAW_TABLES)
+
+
+def _rules_sql(name: str) -> str:
+    from starling.schemas import RAW_SCHEMAS
+
+    int_sql, ts_sql = _sql_parsers()
+    checks = [(f.name, "null", f"{f.name} IS NULL") for f in RAW_SCHEMAS[name].fields]
+    checks += [(c, "unparseable", f"{c} IS NOT NULL AND ({int_sql(c)}) IS NULL")
+               for c in INT_TEXT_COLUMNS.get(name, ())]
+    checks += [(c, "unparseable", f"{c} IS NOT NULL AND ({ts_sql(c)}) IS NULL")
+               for c in TIMESTAMP_TEXT_COLUMNS.get(name, ())]
+    if name == "raw_reviews":
+        checks.append(("review_score", "out_of_range", f"({int_sql('review_score')}) NOT BETWEEN 1 AND 5"))
+    if name == "raw_payments":
+        checks.append(("payment_installments", "out_of_range", f"({int_sql('payment_installments')}) < 1"))
+        checks.append(("payment_value", "out_of_range", "payment_value < 0"))
+    if name == "raw_order_items":
+        checks.append(("price", "out_of_range", "price < 0"))
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, '{c}' AS column_name, '{rule}' AS rule, "
+        f"count(*) FILTER (WHERE {cond}) AS violations FROM {name}"
+        for c, rule, cond in checks
+    )
+
+
+VALIDATE_RAW_INPUTS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    _rules_sql(n) for n in RAW_TABLES if n != "raw_category_translation"
+) + "\n) WHERE violations > 0"

@@ -252,11 +252,28 @@ def parquet_overwrite_roundtrip(first: DataFrame, second: DataFrame, path: str)
 
 # -------------------------------------------------------------------- JDBC
 
-def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict | None = None) -> None:
-    """Replace the five database tables, dimensions before the fact."""
+def preview(df: DataFrame, name: str, rows: int = 5) -> str:
+    """The schema and a few rows of a table, as text for the job log."""
+    sample = df.limit(rows).collect()
+    lines = [f"{name}: {df.schema.simpleString()}"] + [f"  {tuple(r)}" for r in sample]
+    return "\n".join(lines)
+
+
+def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict | None = None,
+                 show_preview: bool = False) -> None:
+    """Replace the five database tables, dimensions before the fact.
+
+    With ``show_preview`` each table's schema and five rows are logged before
+    it is written.
+    """
+    import logging
+
     from starling.sources.jdbc import write_table
 
+    log = logging.getLogger("starling.publish")
     for name in ("dim_customers", "dim_products", "dim_sellers", "dim_date", "fact_sales"):
+        if show_preview:
+            log.info(preview(tables[name], name))
         write_table(tables[name], url, name, properties)
 
 

@@ -180,3 +180,14 @@ def test_partitioned_export(spark):
              spark.read.parquet(path).groupBy("purchase_year", "purchase_month").agg(F.count("*").alias("rows"))
              .collect()}
     assert again == before
+
+
+def test_missing_table_is_an_error(spark):
+    with pytest.raises(FileNotFoundError):
+        Tables(spark, fresh("empty"))["customers"]
+
+
+def test_preview_shows_schema_and_rows(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.001')}/raw_sellers.parquet")
+    text = jobs.preview(df, "raw_sellers")
+    assert text.startswith("raw_sellers: struct<seller_id:string") and len(text.splitlines()) == 5

@@ -391,6 +391,31 @@ def order_value_anomalies(lines: DataFrame, products: DataFrame, sigmas: float =
     )
 
 
+def order_lifecycle_durations(latest: DataFrame, customers: DataFrame) -> DataFrame:
+    """How long each lifecycle step takes, per purchase month and customer state.
+
+    Steps: purchase -> approval (hours), approval -> carrier hand-off (days),
+    carrier -> customer (days) and purchase -> customer (days), each averaged
+    over the orders where both ends are known and in order; orders counts the
+    orders with a purchase time.  Built from the merged order state, so a
+    stale capture of an order never contributes a step.
+    """
+    def step(start: str, end: str, per: float):
+        ok = F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start))
+        return F.when(ok, F.timestamp_diff("SECOND", F.col(start), F.col(end)) / per)
+
+    df = with_state(latest.where(F.col("purchase_ts").isNotNull()), customers).withColumn(
+        "month", month_text("purchase_ts")
+    )
+    return df.groupBy("month", "state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(step("purchase_ts", "approved_at", 3600.0)).alias("avg_approval_hours"),
+        F.avg(step("approved_at", "carrier_at", 86400.0)).alias("avg_to_carrier_days"),
+        F.avg(step("carrier_at", "delivered_at", 86400.0)).alias("avg_carrier_to_customer_days"),
+        F.avg(step("purchase_ts", "delivered_at", 86400.0)).alias("avg_total_days"),
+    )
+
+
 # ---------------------------------------------------- (spark, root) queries
 
 def monthly_revenue_by_category_query(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -478,6 +503,11 @@ def first_order_per_buyer_query(spark: SparkSession, raw_root: str) -> DataFrame
     return first_order_per_buyer(m.lines, m.silver.customers, m.silver.products)
 
 
+def order_lifecycle_durations_query(spark: SparkSession, raw_root: str) -> DataFrame:
+    m = Marketplace(spark, raw_root)
+    return order_lifecycle_durations(m.latest, m.silver.customers)
+
+
 def order_value_anomalies_query(spark: SparkSession, raw_root: str) -> DataFrame:
     m = Marketplace(spark, raw_root)
     return order_value_anomalies(m.lines, m.silver.products)
@@ -705,3 +735,16 @@ ORDER_VALUE_ANOMALIES_SQL = _sql(_ORDER_VALUES + """
 SELECT x.order_id, x.category, x.month, x.order_value, (x.order_value - st.mu) / st.sd AS z
 FROM x JOIN st ON x.category = st.category AND x.month = st.month WHERE x.order_value > st.mu + 4 * st.sd
 """, "l", "cat")
+
+_STEP = "CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL AND {b} >= {a} THEN epoch({b} - {a}) / {per} END"
+
+ORDER_LIFECYCLE_DURATIONS_SQL = _sql(f"""
+SELECT strftime(o.purchase_ts, '%Y-%m') AS month, cu.state, count(*) AS orders,
+       avg({_STEP.format(a="o.purchase_ts", b="o.approved_at", per="3600.0")}) AS avg_approval_hours,
+       avg({_STEP.format(a="o.approved_at", b="o.carrier_at", per="86400.0")}) AS avg_to_carrier_days,
+       avg({_STEP.format(a="o.carrier_at", b="o.delivered_at", per="86400.0")}) AS avg_carrier_to_customer_days,
+       avg({_STEP.format(a="o.purchase_ts", b="o.delivered_at", per="86400.0")}) AS avg_total_days
+FROM o LEFT JOIN cu ON o.customer_id = cu.customer_id
+WHERE o.purchase_ts IS NOT NULL
+GROUP BY 1, 2
+""", "o", "cu")

@@ -31,6 +31,7 @@ ORACLES = {
     "review_answer_latency": (A.review_answer_latency_query, A.REVIEW_ANSWER_LATENCY_SQL),
     "first_order_per_buyer": (A.first_order_per_buyer_query, A.FIRST_ORDER_PER_BUYER_SQL),
     "order_value_anomalies": (A.order_value_anomalies_query, A.ORDER_VALUE_ANOMALIES_SQL),
+    "order_lifecycle_durations": (A.order_lifecycle_durations_query, A.ORDER_LIFECYCLE_DURATIONS_SQL),
 }
 
 

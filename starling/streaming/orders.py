@@ -160,7 +160,7 @@ def run_late_row_quarantine(spark: SparkSession, source: str, work: str, delay_h
     )
 
 
-def late_rows_reference(orders_in_order: DataFrame, batch_rows: int, delay_hours: int = 24) -> DataFrame:
+def late_rows_in_one_pass(orders_in_order: DataFrame, batch_rows: int, delay_hours: int = 24) -> DataFrame:
     """The quarantine a batch size of ``batch_rows`` yields, computed in one pass.
 
     ``orders_in_order`` carries an ``arrival`` column (position in the stream).

@@ -1,4 +1,7 @@
-"""Edge cases of the cleaning and modelling rules, with ANSI mode on and off."""
+"""Edge cases of the cleaning and modelling rules, with ANSI mode on and off.
+
+Every row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -38,6 +38,7 @@ def csv_folder(spark):
     for t in RAW_TABLES:
         crlf = t == "raw_category_translation"
         write_csv(spark.read.parquet(f"{src}/{t}.parquet"), f"{folder}/{t}.csv", "\r\n" if crlf else "\n", crlf)
+    # made-up files that must not be taken as tables
     with open(f"{folder}/b.CSV", "w") as fh:
         fh.write("x\n1\n")
     with open(f"{folder}/c.txt", "w") as fh:

@@ -103,5 +103,5 @@ def test_late_quarantine_matches_its_batch_definition(spark, files):
     ordered = arrival_order(spark, "raw_orders")
     folder, size = stage(spark, "raw_orders", files, ordered=ordered)
     got = streams.run_late_row_quarantine(spark, folder, fresh("late")).drop("batch_id")
-    expected = streams.late_rows_reference(ordered, size)
+    expected = streams.late_rows_in_one_pass(ordered, size)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected, got.columns), "late")

@@ -198,14 +198,15 @@ FROM o LEFT JOIN p ON o.order_id = p.order_id LEFT JOIN r ON o.order_id = r.orde
 def fact_sales(items: DataFrame, metrics: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per item line and metrics row of its order, with dimension keys.
 
-    Items and metrics meet in a shuffle join on order_id; the date dimension
-    has one row per calendar day, a size bounded by the calendar rather than
-    the data, so it is broadcast.  ``fact_key`` is unique per row and needs no
-    shuffle or global ordering; its values depend on the physical layout.
+    Items and metrics meet in a shuffle join on order_id.  The date dimension
+    holds one row per calendar day; adaptive execution measures it at run
+    time and broadcasts it when small, keeping a shuffle join otherwise.
+    ``fact_key`` is unique per row and needs no shuffle or global ordering;
+    its values depend on the physical layout.
     """
     joined = items.join(metrics, "order_id", "inner")
     dated = joined.join(
-        F.broadcast(dates.select("full_date", "date_key")),
+        dates.select("full_date", "date_key"),
         joined["order_date"] == F.col("full_date"),
         "left",
     )

@@ -166,7 +166,7 @@ def column_profile(raw: Tables) -> DataFrame:
 def category_translation_coverage(products: DataFrame, translation: DataFrame) -> DataFrame:
     counts = products.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("product_rows"))
     lookup = translation.select("product_category_name", F.col("product_category_name_english").alias("english"))
-    joined = counts.join(F.broadcast(lookup), "product_category_name", "left")
+    joined = counts.join(lookup, "product_category_name", "left")
     return joined.select(
         "product_category_name", "product_rows",
         F.col("english").isNotNull().alias("translated"), "english",

@@ -258,14 +258,14 @@ def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
 
     The category is the English name, else the original, else ``Unknown``.
     Volume multiplies doubles, so large products do not overflow.  The lookup
-    has a fixed size independent of the data (one row per category name), so
-    it is broadcast.
+    holds one row per category name; Spark broadcasts it when its measured
+    size is under the broadcast threshold and shuffles otherwise.
     """
     lookup = translation.select("product_category_name", "product_category_name_english")
     measures = ("product_name_length", "product_description_length", "product_photos_qty", "product_weight_g",
                 "product_length_cm", "product_height_cm", "product_width_cm")
     products = products.withColumns({c: F.col(c).try_cast("bigint") for c in measures if c in products.columns})
-    joined = products.join(F.broadcast(lookup), "product_category_name", "left")
+    joined = products.join(lookup, "product_category_name", "left")
     dims = [F.col(c).cast("double") for c in ("product_length_cm", "product_height_cm", "product_width_cm")]
     return joined.select(
         "product_id",

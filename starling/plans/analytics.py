@@ -244,16 +244,22 @@ def buyer_purchases(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def purchase_gap_days(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Days between each buyer's consecutive orders.
+
+    The previous purchase comes from a per-(buyer, day) window stitched across
+    days, so a buyer with a very large share of all orders is spread over as
+    many tasks as it has purchase days.
+    """
+    from starling.operators.sequence import previous_in_group
+
     p = buyer_purchases(lines, customers)
-    w = Window.partitionBy("buyer").orderBy("purchase_ts", "order_id")
-    prev = p.withColumn("previous_order_id", F.lag("order_id").over(w)).withColumn(
-        "previous_ts", F.lag("purchase_ts").over(w)
-    )
-    return prev.where(F.col("previous_order_id").isNotNull()).select(
+    prev = previous_in_group(p, ["buyer"], ["purchase_ts", "order_id"], ["order_id", "purchase_ts"],
+                             F.to_date("purchase_ts"))
+    return prev.where(F.col("prev_order_id").isNotNull()).select(
         F.col("buyer").alias("customer_unique_id"),
         "order_id",
-        "previous_order_id",
-        F.datediff(F.to_date("purchase_ts"), F.to_date("previous_ts")).alias("gap_days"),
+        F.col("prev_order_id").alias("previous_order_id"),
+        F.datediff(F.to_date("purchase_ts"), F.to_date("prev_purchase_ts")).alias("gap_days"),
     )
 
 

@@ -54,29 +54,39 @@ def customer_address_history(customers: DataFrame, latest: DataFrame) -> DataFra
     """Versions of each buyer's postal prefix over the times of their orders.
 
     Consecutive events at the same prefix form one version (gaps and islands:
-    a change flag, then its running sum numbers the versions).
+    a change flag against the previous event, then its running sum numbers
+    the versions 1..n).  Both steps window per (buyer, day) and stitch days
+    from a per-day table, so one very active buyer does not land in a single
+    task; the next version's start is an equi-join on (buyer, version + 1).
     """
+    from starling.operators.sequence import previous_in_group, running_sum_in_group
+
     events = customers.select("customer_id", "customer_unique_id", "zip_code", "state").join(
         latest.where(F.col("purchase_ts").isNotNull()).select("customer_id", F.col("purchase_ts").alias("ts")),
         "customer_id",
-    )
-    w = Window.partitionBy("customer_unique_id").orderBy("ts", "zip_code", "state")
-    flagged = events.withColumn(
+    ).select("customer_unique_id", "ts", "zip_code", "state")
+    day = F.to_date("ts")
+    order = ["ts", "zip_code", "state"]
+    prev = previous_in_group(events, ["customer_unique_id"], order, ["zip_code", "state"], day)
+    flagged = prev.withColumn(
         "new_version",
-        F.coalesce((F.lag("zip_code").over(w) != F.col("zip_code")).cast("int"), F.lit(1)),
-    ).withColumn("version", F.sum("new_version").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = flagged.groupBy("customer_unique_id", "version").agg(
+        F.when(F.col("prev_zip_code").isNull() | (F.col("prev_zip_code") != F.col("zip_code")), 1).otherwise(0),
+    ).drop("prev_zip_code", "prev_state")
+    numbered = running_sum_in_group(flagged, ["customer_unique_id"], order, "new_version", day, "version")
+    versions = numbered.groupBy("customer_unique_id", "version").agg(
         F.min(F.struct("ts", "zip_code", "state")).alias("first"),
         F.count(F.lit(1)).alias("order_count"),
-    )
-    v = Window.partitionBy("customer_unique_id").orderBy("valid_from")
-    out = versions.select(
-        "customer_unique_id",
+    ).select(
+        "customer_unique_id", "version",
         F.col("first.zip_code").alias("zip_code"),
         F.col("first.state").alias("state"),
         F.col("first.ts").alias("valid_from"),
         "order_count",
-    ).withColumn("valid_to", F.lead("valid_from").over(v))
+    )
+    following = versions.select(
+        "customer_unique_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+    )
+    out = versions.join(following, ["customer_unique_id", "version"], "left")
     return out.select(
         "customer_unique_id", "zip_code", "state", "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"), "order_count",

@@ -173,3 +173,23 @@ def test_keyword_counts_match_python(spark, dataset):
         ranked = sorted(occ[g].items(), key=lambda kv: (-kv[1], kv[0]))[:50]
         expected += [(g, i + 1, w, c, rev[g][w]) for i, (w, c) in enumerate(ranked)]
     assert sorted(got) == sorted(expected)
+
+
+def test_sequence_operators_equal_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from starling.operators.sequence import previous_in_group, running_sum_in_group
+
+    # made-up events: one hot key over many days (with equal times), two small keys
+    rows = [("hot", f"2021-01-{1 + i % 20:02d} {i % 3:02d}:00:00", f"o{i:04d}", i % 2) for i in range(600)]
+    rows += [("a", "2021-02-01 10:00:00", "x1", 1), ("a", "2021-02-03 10:00:00", "x2", 0), ("b", "2021-03-01 00:00:00",
+                                                                                            "y1", 1)]
+    df = spark.createDataFrame(rows, "k string, t string, id string, v int").withColumn(
+        "ts", F.col("t").cast("timestamp_ntz")).drop("t")
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    plain = df.select("k", "id", F.lag("id").over(w).alias("prev_id"),
+                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
+    got = previous_in_group(df, ["k"], ["ts", "id"], ["id"], F.to_date("ts")).select("k", "id", "prev_id")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.select("k", "id", "prev_id").collect()))
+    sums = running_sum_in_group(df, ["k"], ["ts", "id"], "v", F.to_date("ts"), "cum").select("k", "id", "cum")
+    assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, plain.select("k", "id", "cum").collect()))

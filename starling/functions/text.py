@@ -21,9 +21,12 @@ def nfc(s: pd.Series) -> pd.Series:
 
 
 def normalize_city(c: str | Column) -> Column:
-    """NFC, trimmed, inner white space collapsed to one space, lower case."""
+    """NFC, trimmed, inner white space collapsed to one space, lower case.
+
+    White space is Unicode white space (a no-break space counts too).
+    """
     c = F.col(c) if isinstance(c, str) else c
-    squeezed = F.regexp_replace(nfc(c), r"\s+", " ")
+    squeezed = F.regexp_replace(nfc(c), r"(?U)\s+", " ")
     return F.lower(F.regexp_replace(squeezed, r"^ | $", ""))
 
 

@@ -65,16 +65,17 @@ def test_outliers_are_far_from_median(spark):
 
 
 def test_city_standardization_ignores_case_padding_and_composition(spark):
-    # made-up spellings of one city: padded, upper case, decomposed accent
+    # made-up spellings of one city: padded, upper case, decomposed accent, no-break space
     raw = spark.createDataFrame(
         [("01000", 0.0, 0.0, "  Sāo  Paulo ", "SP"), ("1000", 0.0, 0.0, "sāo paulo", "SP"),
+         ("1000", 0.0, 0.0, "S\u0101o\u00a0paulo", "SP"),
          ("1000", 0.0, 0.0, "Campinas", "SP"), ("x", 0.0, 0.0, "Nowhere", "SP")],
         "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double, "
         "geolocation_city string, geolocation_state string",
     )
     rows = geo.city_name_standardization(raw).collect()
     assert [(r["zip_prefix"], r["city_norm"], r["spellings"], r["rows"]) for r in rows] == [
-        (1000, "sāo paulo", 3, 3)
+        (1000, "sāo paulo", 4, 4)
     ]
 
 

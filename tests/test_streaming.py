@@ -105,3 +105,23 @@ def test_late_quarantine_matches_its_batch_definition(spark, files):
     got = streams.run_late_row_quarantine(spark, folder, fresh("late")).drop("batch_id")
     expected = streams.late_rows_in_one_pass(ordered, size)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected, got.columns), "late")
+
+
+def test_daily_revenue_finalizes_days_without_inventing_rows(spark):
+    from starling.streaming import revenue
+
+    folder, _ = stage(spark, "raw_order_items", 6)
+    latest = conformed.orders_latest_state_query(spark, data_dir("sf0.01"))
+    got = {r["purchase_date"]: (r["lines"], r["revenue"]) for r in
+           revenue.run_daily_revenue(spark, folder, latest, fresh("daily")).collect()}
+    items = spark.read.parquet(f"{data_dir('sf0.01')}/raw_order_items.parquet").where(
+        F.col("order_id").isNotNull() & F.col("price").isNotNull())
+    live = conformed.live_orders(latest).select("order_id", "purchase_ts")
+    batch = {r["d"]: (r["lines"], r["revenue"]) for r in items.join(live, "order_id").groupBy(
+        F.to_date("purchase_ts").alias("d")).agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"))
+        .collect()}
+    assert got and set(got) <= set(batch)
+    for day, (lines, rev) in got.items():
+        assert lines <= batch[day][0] and rev <= batch[day][1] + 1e-6
+    exact = sum(1 for day, v in got.items() if v[0] == batch[day][0])
+    assert exact >= 0.9 * len(got)

@@ -7,6 +7,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from starling.plans import approximate, baskets, history, review_text, silver
@@ -111,12 +112,14 @@ def test_stratified_sample_sizes_and_stability(spark, dataset):
     assert a.select("order_id").distinct().count() == a.count()
 
 
-def test_copurchase_pairs_match_brute_force(spark):
-    # made-up baskets: repeated products in one order, a product in one order only
+@pytest.mark.parametrize("large_basket", [64, 2, 1])
+def test_copurchase_pairs_match_brute_force(spark, large_basket):
+    # made-up baskets: repeated products in one order, a product in one order only, big baskets
     data = {"o1": ["a", "b", "c", "a"], "o2": ["a", "b"], "o3": ["b", "a", "c"], "o4": ["c", "d"],
-            "o5": ["a", "c"], "o6": ["d"]}
+            "o5": ["a", "c"], "o6": ["d"], "o7": ["a", "b", "c", "d", "e"], "o8": ["b", "c", "d", "e"],
+            "o9": ["c", "d", "e", "f"], "o10": [f"h{i}" for i in range(30)] + ["a"]}
     got = {(r["product_a"], r["product_b"]): r["orders"]
-           for r in baskets.product_copurchase_pairs(make_lines(spark, data)).collect()}
+           for r in baskets.product_copurchase_pairs(make_lines(spark, data), large_basket=large_basket).collect()}
     pairs = Counter()
     for products in data.values():
         ps = sorted(set(products))

@@ -422,6 +422,36 @@ def order_lifecycle_durations(latest: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
+def seller_review_trend(lines: DataFrame, reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
+    """Monthly mean review score per seller with a trailing three-month mean.
+
+    A review (score 1..5) counts once for each seller with a line in its
+    order, in the month of its creation date.  Sellers with at least
+    ``min_reviews`` such reviews get one row per month with reviews:
+    reviews, avg_score, and trailing_3m_avg = score sum over count for that
+    month and the two calendar months before it.  The window runs per seller
+    over its months only (at most one row per month).
+    """
+    seller_orders = lines.select("seller_id", "order_id").distinct()
+    scored = reviews.where(F.col("review_score").between(1, 5) & F.col("review_creation_date").isNotNull())
+    per = seller_orders.join(scored.select("order_id", "review_score", "review_creation_date"), "order_id")
+    monthly = per.groupBy("seller_id", F.trunc("review_creation_date", "month").alias("m")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("score_sum")
+    )
+    totals = monthly.groupBy("seller_id").agg(F.sum("reviews").alias("total")).where(F.col("total") >= min_reviews)
+    kept = monthly.join(totals.select("seller_id"), "seller_id").withColumn(
+        "mi", F.year("m") * 12 + F.month("m")
+    )
+    w = Window.partitionBy("seller_id").orderBy("mi").rangeBetween(-2, 0)
+    return kept.select(
+        "seller_id",
+        month_text("m").alias("month"),
+        "reviews",
+        (F.col("score_sum") / F.col("reviews")).alias("avg_score"),
+        (F.sum("score_sum").over(w) / F.sum("reviews").over(w)).alias("trailing_3m_avg"),
+    )
+
+
 # ---------------------------------------------------- (spark, root) queries
 
 def monthly_revenue_by_category_query(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -514,6 +544,11 @@ def order_lifecycle_durations_query(spark: SparkSession, raw_root: str) -> DataF
     return order_lifecycle_durations(m.latest, m.silver.customers)
 
 
+def seller_review_trend_query(spark: SparkSession, raw_root: str) -> DataFrame:
+    m = Marketplace(spark, raw_root)
+    return seller_review_trend(m.lines, m.silver.reviews)
+
+
 def order_value_anomalies_query(spark: SparkSession, raw_root: str) -> DataFrame:
     m = Marketplace(spark, raw_root)
     return order_value_anomalies(m.lines, m.silver.products)
@@ -754,3 +789,16 @@ FROM o LEFT JOIN cu ON o.customer_id = cu.customer_id
 WHERE o.purchase_ts IS NOT NULL
 GROUP BY 1, 2
 """, "o", "cu")
+
+SELLER_REVIEW_TREND_SQL = _sql("""
+, so AS (SELECT DISTINCT seller_id, order_id FROM l)
+, mo AS (SELECT so.seller_id, CAST(date_trunc('month', r.review_creation_date) AS DATE) AS m,
+                count(*) AS reviews, sum(r.review_score) AS score_sum
+         FROM so JOIN r ON so.order_id = r.order_id
+         WHERE r.review_score BETWEEN 1 AND 5 AND r.review_creation_date IS NOT NULL GROUP BY 1, 2)
+, k AS (SELECT seller_id FROM mo GROUP BY 1 HAVING sum(reviews) >= 10)
+, x AS (SELECT mo.*, year(m) * 12 + month(m) AS mi FROM mo JOIN k ON mo.seller_id = k.seller_id)
+SELECT seller_id, strftime(m, '%Y-%m') AS month, reviews, score_sum / reviews AS avg_score,
+       sum(score_sum) OVER w / sum(reviews) OVER w AS trailing_3m_avg
+FROM x WINDOW w AS (PARTITION BY seller_id ORDER BY mi RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+""", "l", "r")

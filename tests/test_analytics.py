@@ -32,6 +32,7 @@ ORACLES = {
     "first_order_per_buyer": (A.first_order_per_buyer_query, A.FIRST_ORDER_PER_BUYER_SQL),
     "order_value_anomalies": (A.order_value_anomalies_query, A.ORDER_VALUE_ANOMALIES_SQL),
     "order_lifecycle_durations": (A.order_lifecycle_durations_query, A.ORDER_LIFECYCLE_DURATIONS_SQL),
+    "seller_review_trend": (A.seller_review_trend_query, A.SELLER_REVIEW_TREND_SQL),
 }
 
 

@@ -71,20 +71,45 @@ def ingest_directory(spark: SparkSession, folder: str, bronze_root: str) -> Data
 
 # ------------------------------------------------------------------ silver
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions from a few threads so their jobs overlap.
+
+    Spark schedules jobs from several threads side by side, so small tables
+    do not leave the cluster idle while they are written one by one.  The
+    first failure is re-raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def clean_all_silver(raw: Tables, silver_root: str) -> DataFrame:
-    """Write the eight silver tables; return (table_name, rows_in, rows_out)."""
+    """Write the eight silver tables; return (table_name, rows_in, rows_out).
+
+    The eight writes are independent and run concurrently.
+    """
     spark = raw.spark
     tag = uuid.uuid4().hex
-    results = []
-    for name, source in SILVER_SOURCES.items():
-        src, seen = count_observed(raw[source], f"in_{name}_{tag}")
-        if name == "products":
-            cleaned = S.clean_products(src, raw["raw_category_translation"])
-        else:
-            cleaned = CLEANERS[name](src)
-        out, written = count_observed(cleaned, f"out_{name}_{tag}")
-        write_parquet(out, f"{silver_root}/{name}")
-        results.append((name, _rows(seen), _rows(written)))
+
+    # inputs are resolved once, before any thread starts
+    inputs = {t: raw[t] for t in set(SILVER_SOURCES.values()) | {"raw_category_translation"}}
+
+    def build(name: str, source: str):
+        def task():
+            src, seen = count_observed(inputs[source], f"in_{name}_{tag}")
+            if name == "products":
+                cleaned = S.clean_products(src, inputs["raw_category_translation"])
+            else:
+                cleaned = CLEANERS[name](src)
+            out, written = count_observed(cleaned, f"out_{name}_{tag}")
+            write_parquet(out, f"{silver_root}/{name}")
+            return _rows(seen), _rows(written)
+        return task
+
+    done = run_concurrently({name: build(name, source) for name, source in SILVER_SOURCES.items()})
+    results = [(name, *done[name]) for name in SILVER_SOURCES]
     return spark.createDataFrame(results, "table_name string, rows_in bigint, rows_out bigint")
 
 
@@ -108,16 +133,23 @@ class StoredSilver:
 def stage_gold(spark: SparkSession, silver, staging_root: str) -> dict[str, int]:
     """Write the five gold tables under ``staging_root``; return their row counts.
 
-    Dimensions are written first, then the fact, which reads the written date
-    dimension so its date keys match the published one.
+    The four dimensions are written first (concurrently), then the fact,
+    which reads the written date dimension so its date keys match the
+    published one.
     """
     model = G.Gold(silver)
-    counts = {}
     tag = uuid.uuid4().hex
-    for name in ("dim_customers", "dim_products", "dim_sellers", "dim_date"):
-        df, obs = count_observed(getattr(model, name), f"{name}_{tag}")
-        write_parquet(df, f"{staging_root}/{name}")
-        counts[name] = _rows(obs)
+    dims = ("dim_customers", "dim_products", "dim_sellers", "dim_date")
+    frames = {name: getattr(model, name) for name in dims}
+
+    def write(name: str):
+        def task():
+            df, obs = count_observed(frames[name], f"{name}_{tag}")
+            write_parquet(df, f"{staging_root}/{name}")
+            return _rows(obs)
+        return task
+
+    counts = run_concurrently({name: write(name) for name in dims})
     dates = spark.read.parquet(f"{staging_root}/dim_date")
     fact = G.fact_sales(silver.order_items, model.order_metrics, dates)
     df, obs = count_observed(fact, f"fact_sales_{tag}")

@@ -17,3 +17,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_workdir(spark, purpose)}/{purpose}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def open_file(uri: str, mode: str = "rb"):
+    """Open a file of the shared storage from inside a task, for reading or writing.
+
+    Works for every store that Arrow reaches by its URI: local mounts, HDFS, S3, GCS.
+    """
+    from pyarrow import fs
+
+    store, path = fs.FileSystem.from_uri(uri)
+    if mode == "rb":
+        return store.open_input_file(path)
+    store.create_dir(path.rpartition("/")[0], recursive=True)
+    return store.open_output_stream(path)

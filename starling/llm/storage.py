@@ -30,4 +30,4 @@ def open_file(uri: str, mode: str = "rb"):
     if mode == "rb":
         return store.open_input_file(path)
     store.create_dir(path.rpartition("/")[0], recursive=True)
-    return store.open_output_stream(path)
+    return store.open_output_stream(path, compression=None)

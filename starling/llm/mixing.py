@@ -110,7 +110,8 @@ def mix_layout(sizes: DataFrame, targets: DataFrame, key: str) -> DataFrame:
     begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
     parts = parts.select(key, "stream", "block", (begin - F.col("start")).alias("first_word"),
                          (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - begin).alias("words"))
-    return parts.join(mix_slots(targets), ["stream", "block"]).drop("stream", "block")
+    # Spark judges the slots by the few rows they are generated from; both sides grow with the corpus, so neither is broadcast.
+    return parts.join(mix_slots(targets).hint("shuffle_merge"), ["stream", "block"]).drop("stream", "block")
 
 
 def _sized(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -96,8 +96,11 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     quarter = F.floor(F.length("text") / 4).cast("int")
     following = next_documents(docs).join(texts.select("doc_id", quarter.alias("quarter")), "doc_id")
-    heads = following.join(texts.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text")), "next_id")
-    heads = heads.select("doc_id", "next_id", F.expr("substring(next_text, 1, quarter)").alias("head"))
+    # Texts are joined under their own doc_id both times, so that Spark deals them out once.
+    asked = following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("asker"), "quarter")
+    heads = texts.join(asked, "doc_id").select(
+        F.col("asker").alias("doc_id"), F.col("doc_id").alias("next_id"), F.expr("substring(text, 1, quarter)").alias("head")
+    )
     edited = texts.join(heads, "doc_id").select(
         "doc_id", "next_id", "text", F.length("text").cast("long").alias("n_chars"),
         F.concat(F.substring("text", F.lit(1), F.length("text") - quarter), "head").alias("edited"),

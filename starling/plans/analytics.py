@@ -101,6 +101,16 @@ def monthly_revenue_by_category(lines: DataFrame, products: DataFrame) -> DataFr
     )
 
 
+def category_freight_share(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Freight as a share of item price per month and category, over lines that state a freight."""
+    df = with_category(lines.where(F.col("freight_value").isNotNull()), products)
+    sums = df.withColumn("month", month_text("purchase_ts")).groupBy("month", "category").agg(
+        F.count(F.lit(1)).alias("lines"), money_sum("price").alias("item_price"), money_sum("freight_value").alias("freight"),
+    )
+    price = F.when(F.col("item_price") != 0, F.col("item_price"))
+    return sums.withColumn("freight_share", F.col("freight") / price)
+
+
 def delivery_performance_by_state(latest: DataFrame, customers: DataFrame) -> DataFrame:
     d = delivered(latest).where(F.col("purchase_ts").isNotNull())
     d = with_state(d, customers).withColumn("month", month_text("purchase_ts"))
@@ -459,6 +469,11 @@ def monthly_revenue_by_category_query(spark: SparkSession, raw_root: str) -> Dat
     return monthly_revenue_by_category(m.lines, m.silver.products)
 
 
+def category_freight_share_query(spark: SparkSession, raw_root: str) -> DataFrame:
+    m = Marketplace(spark, raw_root)
+    return category_freight_share(m.lines, m.silver.products)
+
+
 def delivery_performance_by_state_query(spark: SparkSession, raw_root: str) -> DataFrame:
     m = Marketplace(spark, raw_root)
     return delivery_performance_by_state(m.latest, m.silver.customers)
@@ -597,6 +612,13 @@ SELECT strftime(l.purchase_ts, '%Y-%m') AS month, coalesce(cat.category, 'Unknow
 FROM l LEFT JOIN cat ON l.product_id = cat.product_id GROUP BY 1, 2
 """, "l", "cat")
 
+CATEGORY_FREIGHT_SHARE_SQL = _sql("""
+SELECT strftime(l.purchase_ts, '%Y-%m') AS month, coalesce(cat.category, 'Unknown') AS category,
+       count(*) AS lines, sum(l.price) AS item_price, sum(l.freight_value) AS freight,
+       sum(l.freight_value) / nullif(sum(l.price), 0) AS freight_share
+FROM l LEFT JOIN cat ON l.product_id = cat.product_id WHERE l.freight_value IS NOT NULL GROUP BY 1, 2
+""", "l", "cat")
+
 DELIVERY_PERFORMANCE_BY_STATE_SQL = _sql(f"""
 SELECT cu.state, strftime(o.purchase_ts, '%Y-%m') AS month, count(*) AS delivered_orders,
        sum({_LATE}) AS late_orders, sum({_LATE}) / count(*) AS late_rate,

@@ -5,11 +5,8 @@ before pairing (a pair can never be more frequent than either product), list
 pairs only inside baskets of bounded size, and count large baskets through
 membership joins, so no single basket expands into all of its pairs.
 
-Bundles are the connected components of the graph that links products
-bought in the same order.  The graph is kept bipartite (product - order), so
-no product pairs are materialized: minimum labels flow product -> order ->
-product, with a pointer-jumping step per round, until no label changes.  Each
-round's labels are checkpointed to cut the lineage.
+Bundles are the connected components of the graph that links products bought
+in the same order.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.components import connected_components
 from starling.plans.analytics import Marketplace
 from starling.session import shared_root
 
@@ -75,35 +73,17 @@ GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
 
-def connected_components(edges: DataFrame, vertex: str, hub: str, max_rounds: int = 100) -> DataFrame:
-    """Label each ``vertex`` with the smallest vertex of its component.
+def product_bundle_components(lines: DataFrame) -> DataFrame:
+    """The bundle of every product: those linked to it, directly or through others, by a common order.
 
-    ``edges`` links vertices to hubs (here products to orders); two vertices
-    sharing a hub are connected.  Returns (vertex, component).
+    Each order links its products to the smallest of them, so no pairs are listed.
     """
-    links = edges.select(vertex, hub).distinct().checkpoint()
-    labels = links.select(vertex).distinct().withColumn("label", F.col(vertex)).checkpoint()
-    for _ in range(max_rounds):
-        hub_min = links.join(labels, vertex).groupBy(hub).agg(F.min("label").alias("hl"))
-        spread = links.join(hub_min, hub).groupBy(vertex).agg(F.min("hl").alias("label"))
-        # pointer jumping: a vertex also takes its label's label
-        jump = spread.alias("s").join(
-            spread.select(F.col(vertex).alias("lv"), F.col("label").alias("ll")),
-            F.col("s.label") == F.col("lv"), "left",
-        ).select(vertex, F.least(F.col("s.label"), F.coalesce(F.col("ll"), F.col("s.label"))).alias("label"))
-        new = jump.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), vertex).where(F.col("n.label") != F.col("o.label"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.select(vertex, F.col("label").alias("component"))
-
-
-def product_bundle_components(lines: DataFrame) -> DataFrame:
-    comps = connected_components(lines.select("product_id", "order_id"), "product_id", "order_id")
+    members = lines.select("order_id", "product_id").distinct()
+    first = members.groupBy("order_id").agg(F.min("product_id").alias("first"))
+    comps = connected_components(members.join(first, "order_id").select("product_id", "first"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(
-        "product_id", F.col("component").alias("component_id"), "component_size"
+        F.col("node").alias("product_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 

@@ -195,6 +195,14 @@ def read_published(spark: SparkSession, gold_root: str, table: str) -> DataFrame
     return spark.read.parquet(f"{location}/{table}")
 
 
+def read_published_star(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
+    """All five gold tables of one run, whatever is published meanwhile."""
+    location = published_location(spark, gold_root)
+    if location is None:
+        raise FileNotFoundError(f"nothing published under {gold_root}")
+    return {name: spark.read.parquet(f"{location}/{name}") for name in GOLD_KEYS}
+
+
 def build_gold_star(spark: SparkSession, silver, gold_root: str, *, strict: bool = False,
                     publisher: Callable[[dict[str, DataFrame]], None] | None = None) -> DataFrame:
     """Model, check and publish the star; return (table_name, row_count, violations).
@@ -292,8 +300,8 @@ def preview(df: DataFrame, name: str, rows: int = 5) -> str:
 
 
 def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict | None = None,
-                 show_preview: bool = False) -> None:
-    """Replace the five database tables, dimensions before the fact.
+                 show_preview: bool = False, connections: int = 8) -> None:
+    """Replace the five database tables, dimensions before the fact, over at most ``connections`` at a time.
 
     With ``show_preview`` each table's schema and five rows are logged before
     it is written.
@@ -306,7 +314,7 @@ def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict | None
     for name in ("dim_customers", "dim_products", "dim_sellers", "dim_date", "fact_sales"):
         if show_preview:
             log.info(preview(tables[name], name))
-        write_table(tables[name], url, name, properties)
+        write_table(tables[name], url, name, properties, num_partitions=connections)
 
 
 def published_row_counts(spark: SparkSession, url: str, properties: dict | None = None) -> DataFrame:

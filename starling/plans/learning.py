@@ -13,7 +13,6 @@ sits with a nearest centroid.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -70,7 +69,7 @@ def order_features(m: Marketplace) -> DataFrame:
     tops = order_values(lines, m.silver.products).select("order_id", "top_category")
     orders = m.latest.select("order_id", "customer_id", "purchase_ts", "delivered_at", "estimated_at",
                              "order_status")
-    df = per_order.join(tops, "order_id").join(orders, "order_id").join(cust, "customer_id", "left")
+    df = orders.join(per_order, "order_id", "left").join(tops, "order_id", "left").join(cust, "customer_id", "left")
     return df.select(
         "order_id", "order_status", "purchase_ts", "delivered_at", "estimated_at", "n_lines", "price",
         "freight", "max_price", "weight_kg", "volume_cm3", "top_category", "customer_state",
@@ -100,6 +99,11 @@ def _fill(df: DataFrame, numeric: list[str]) -> DataFrame:
     return df.fillna(-1.0, subset=numeric).fillna("none", subset=list(_CATEGORICAL))
 
 
+def _wall_clock(moment: dt.datetime):
+    """A literal that compares with wall-clock times whatever the session's time zone is."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def low_review_classifier(m: Marketplace, cutoff: dt.datetime = CUTOFF, seed: int = 7) -> DataFrame:
     """Probability that an order's reviews average 2 or less, from facts known at delivery."""
     labels = (
@@ -117,8 +121,8 @@ def low_review_classifier(m: Marketplace, cutoff: dt.datetime = CUTOFF, seed: in
     data = _fill(feats.join(labels, "order_id"), numeric).withColumn(
         "label_d", F.col("label").cast("double")
     ).checkpoint()
-    train = data.where(F.col("purchase_ts") < F.lit(cutoff))
-    test = data.where(F.col("purchase_ts") >= F.lit(cutoff))
+    train = data.where(F.col("purchase_ts") < _wall_clock(cutoff))
+    test = data.where(F.col("purchase_ts") >= _wall_clock(cutoff))
     model = _pipeline(numeric, GBTClassifier(labelCol="label_d", maxIter=25, maxDepth=4, seed=seed,
                                              maxBins=1024)).fit(train)
     scored = model.transform(test)
@@ -134,8 +138,8 @@ def delivery_days_regression(m: Marketplace, cutoff: dt.datetime = CUTOFF, seed:
     ).withColumn("actual_days", _days("purchase_ts", "delivered_at"))
     numeric = list(_NUMERIC_AT_PURCHASE)
     data = _fill(feats, numeric).checkpoint()
-    train = data.where(F.col("purchase_ts") < F.lit(cutoff))
-    test = data.where(F.col("purchase_ts") >= F.lit(cutoff))
+    train = data.where(F.col("purchase_ts") < _wall_clock(cutoff))
+    test = data.where(F.col("purchase_ts") >= _wall_clock(cutoff))
     model = _pipeline(numeric, GBTRegressor(labelCol="actual_days", lossType="absolute", maxIter=40,
                                             maxDepth=5, seed=seed, maxBins=1024)).fit(train)
     return model.transform(test).select(
@@ -157,14 +161,13 @@ def _nearest(centers: list[list[float]], cols: list[str]):
     return seg, best
 
 
-def customer_segments_kmeans(rfm: DataFrame, k: int = 5, seed: int = 11, max_steps: int = 100) -> DataFrame:
+def customer_segments_kmeans(rfm: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Five buyer segments over standardized recency, log frequency and log value.
 
     Standardization uses population mean and standard deviation (six scalars
     from one aggregate).  Spark ML's k-means seeds the centroids; Lloyd steps
     then alternate assignment (nearest of k literal centroids, a per-row
-    expression) and update (one grouped mean) until the centroids are a fixed
-    point.  Only k centroids ever reach the driver.
+    expression) and update (one grouped mean) until no buyer changes segment.  Only k centroids ever reach the driver.
     """
     cols = ["r", "f", "m"]
     raw = rfm.select(
@@ -181,22 +184,22 @@ def customer_segments_kmeans(rfm: DataFrame, k: int = 5, seed: int = 11, max_ste
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     seeded = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9).fit(vec)
     centers = [list(map(float, c)) for c in seeded.clusterCenters()]
-    for _ in range(max_steps):
-        seg, _ = _nearest(centers, cols)
+    while True:
+        seg, dist = _nearest(centers, cols)
         means = feats.withColumn("segment", seg).groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols])
         found = {r["segment"]: [r[c] for c in cols] for r in means.collect()}
-        if len(found) < len(centers):
-            # an empty segment restarts at the buyer farthest from its centroid
-            seg, dist = _nearest(centers, cols)
-            far = feats.withColumn("d", dist).orderBy(F.col("d").desc(), "customer_unique_id").first()
-            for i in range(len(centers)):
-                if i not in found:
-                    found[i] = [far[c] for c in cols]
-                    break
-        new = [found[i] for i in range(len(centers))]
-        if all(math.isclose(a, b, rel_tol=0, abs_tol=0) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1)):
+        empty = [i for i in range(len(centers)) if i not in found]
+        if empty:
+            # empty segments restart at the buyers farthest from their centroids
+            far = feats.withColumn("d", dist).groupBy(*cols).agg(F.max("d").alias("d"))
+            rows = far.where("d > 0").orderBy(F.col("d").desc(), *cols).limit(len(empty)).collect()
+            found |= {i: [r[c] for c in cols] for i, r in zip(empty, rows)}
+        old, centers = centers, [found.get(i, centers[i]) for i in range(len(centers))]
+        if empty and not rows:  # fewer distinct buyers than segments
+            break
+        moved = _nearest(centers, cols)[0] != _nearest(old, cols)[0]
+        if not empty and feats.where(moved).isEmpty():
             break
-        centers = new
     seg, dist = _nearest(centers, cols)
     return feats.select("customer_unique_id", seg.alias("segment"), dist.alias("distance"))
 

@@ -102,10 +102,11 @@ def payment_reconciliation(latest: DataFrame, raw_items: DataFrame, raw_payments
     pay_rows = pick_one(pays, ["order_id", "payment_sequential"])
     pay_totals = pay_rows.groupBy("order_id").agg(money_sum("payment_value").alias("payments_total"))
     joined = latest.select("order_id").join(item_totals, "order_id", "left").join(pay_totals, "order_id", "left")
-    diff = F.col("payments_total") - F.col("items_total")
+    cents = "decimal(30,4)"  # exact, so that a difference of just the tolerance is not above it
+    diff = F.col("payments_total").cast(cents) - F.col("items_total").cast(cents)
     one_missing = F.col("items_total").isNull() != F.col("payments_total").isNull()
-    return joined.where(one_missing | (F.abs(diff) > tolerance)).select(
-        "order_id", "items_total", "payments_total", diff.alias("difference")
+    return joined.where(one_missing | (F.abs(diff) > F.lit(str(tolerance)).cast(cents))).select(
+        "order_id", "items_total", "payments_total", diff.cast("double").alias("difference")
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starling.schemas import RAW_SCHEMAS, RAW_TABLES, string_schema
 from starling.sources.files import _NULL_MARK, path_exists
-from starling.streaming.common import drain
+from starling.streaming.common import ANY_AGE, drain
 
 
 def start_ingest(spark: SparkSession, landing: str, table: str, bronze_root: str, checkpoint_root: str,
@@ -28,7 +28,8 @@ def start_ingest(spark: SparkSession, landing: str, table: str, bronze_root: str
         spark.readStream.schema(schema)
         .options(header="true", multiLine="true", encoding="UTF-8", quote='"', escape='"',
                  lineSep=line_sep, nullValue=_NULL_MARK, pathGlobFilter=f"{table}__*.csv",
-                 maxFilesPerTrigger=str(files_per_batch))
+                 maxFilesPerTrigger=str(files_per_batch), maxFileAge=ANY_AGE,
+                 enforceSchema="false", mode="FAILFAST")
         .csv(landing)
         .withColumn("_source_file", F.col("_metadata.file_name"))
     )

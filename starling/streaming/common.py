@@ -21,11 +21,16 @@ def event_time(wall_clock: Column) -> Column:
     )
 
 
+#: Files count as new however long before the newest one they are dated.
+ANY_AGE = "36500d"
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """New Parquet files arriving in ``folder``, oldest first."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(files_per_batch))
+        .option("maxFileAge", ANY_AGE)
         .parquet(folder)
     )
 

@@ -33,9 +33,9 @@ def start_hourly_counts(orders: DataFrame, checkpoint: str, sink: str, trigger:
     captures = orders.where(F.col("order_id").isNotNull()).select(
         "order_id", wall_clock_ts("order_purchase_timestamp").alias("ts")
     ).where(F.col("ts").isNotNull())
-    keyed = captures.select(
-        "order_id", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("window_start")
-    )
+    # date_trunc would go through the session's time zone, where an hour may be missing.
+    in_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("ts"), F.second("ts"))
+    keyed = captures.select("order_id", (F.col("ts") - in_hour).alias("window_start"))
     firsts = keyed.dropDuplicates(["order_id", "window_start"])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:

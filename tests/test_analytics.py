@@ -13,6 +13,7 @@ ORACLES = {
     "orders_latest_state": (C.orders_latest_state_query, C.latest_state_sql()),
     "sales_lines": (C.sales_lines_query, C.sales_lines_sql()),
     "monthly_revenue_by_category": (A.monthly_revenue_by_category_query, A.MONTHLY_REVENUE_BY_CATEGORY_SQL),
+    "category_freight_share": (A.category_freight_share_query, A.CATEGORY_FREIGHT_SHARE_SQL),
     "delivery_performance_by_state": (A.delivery_performance_by_state_query, A.DELIVERY_PERFORMANCE_BY_STATE_SQL),
     "seller_scorecard": (A.seller_scorecard_query, A.SELLER_SCORECARD_SQL),
     "customer_rfm": (A.customer_rfm_query, A.CUSTOMER_RFM_SQL),

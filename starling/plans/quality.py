@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,67 +208,72 @@ def validate_raw_inputs(raw: Tables) -> DataFrame:
     return union_all(parts)
 
 
-def rejected_rows(raw: Tables) -> DataFrame:
-    """Raw rows the silver cleaning drops: table_name, reason, row (as JSON).
+def _rejected(rows: DataFrame, table: str, reason: str, raw_row: Column, copies: Column) -> DataFrame:
+    return rows.select(
+        F.lit(table).alias("table_name"), F.lit(reason).alias("reason"),
+        F.to_json(raw_row, {"ignoreNullFields": "false"}).alias("row"), copies.cast("long").alias("copies"),
+    )
+
+
+def _with_null(df: DataFrame, columns: list[Column], table: str, reason: str) -> DataFrame:
+    """The rows of ``df`` with a NULL among ``columns``."""
+    missing = reduce(lambda a, b: a | b, [c.isNull() for c in columns])
+    return _rejected(df.where(missing), table, reason, F.struct(*df.columns), F.lit(1))
 
-    Duplicate-key rejections are found by counting identical typed rows: the
-    kept row's group gives up one copy fewer than the others, so the
-    rejected multiset is exact without ranking the rows of a key in one task.
+
+def _beyond_one_per_key(df: DataFrame, clean: list[Column], table: str) -> DataFrame:
+    """All rows but the one that cleaning keeps of each key, the first of the ``clean`` columns.
+
+    Identical rows are counted before anything else, so that no key's rows meet in one task.
     """
-    def required(table: str, silver: str, cols: list[str]) -> DataFrame:
-        df = raw[table]
-        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        return df.where(missing).select(
-            F.lit(silver).alias("table_name"), F.lit("missing_required").alias("reason"),
-            F.to_json(F.struct(*df.columns)).alias("row"),
-        )
+    rows = df.select(F.struct(*clean).alias("clean"), F.struct(*df.columns).alias("raw"))
+    key = F.col("clean").getField(rows.schema["clean"].dataType.names[0])
+    groups = rows.groupBy("clean", "raw").agg(F.count("*").alias("copies")).select(
+        key.alias("key"), F.struct("clean", "raw").alias("row"), "copies")
+    kept = groups.groupBy(F.col("key").alias("kept_key")).agg(F.min("row").alias("kept"))
+    marked = groups.join(kept, F.col("key").eqNullSafe(F.col("kept_key")))
+    left = F.col("copies") - F.col("row").eqNullSafe(F.col("kept")).cast("int")
+    return _rejected(marked.where(left > 0), table, "duplicate_key", F.col("row.raw"), left)
+
 
-    def duplicates(typed: DataFrame, key: str, silver: str) -> DataFrame:
-        rest = [c for c in typed.columns if c != key]
-        groups = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("c"))
-        survivor = groups.groupBy(F.col(key).alias("__k")).agg(F.min(F.struct(*rest)).alias("s"))
-        marked = groups.join(survivor, groups[key].eqNullSafe(survivor["__k"]), "left")
-        is_kept = F.struct(*rest).eqNullSafe(F.col("s"))
-        extra = marked.withColumn("n", F.when(is_kept, F.col("c") - 1).otherwise(F.col("c"))).where(F.col("n") > 0)
-        return extra.select(
-            F.lit(silver).alias("table_name"), F.lit("duplicate_key").alias("reason"),
-            F.to_json(F.struct(*typed.columns)).alias("row"),
-            F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("one"),
-        ).drop("one")
-
-    cust = raw["raw_customers"].select(
-        "customer_id", "customer_unique_id",
-        lenient_int("customer_zip_code_prefix").alias("zip_code"),
+def rejected_rows(raw: Tables) -> DataFrame:
+    """Raw rows that cleaning drops: table_name, reason, row, copies.
+
+    ``row`` is the row as it was delivered, as JSON, so that the cause of its rejection can
+    be seen; ``copies`` counts identical rows that were dropped for the same reason.
+    """
+    required = {
+        "orders": ["order_id", "customer_id"],
+        "order_items": ["order_id", "product_id", "seller_id"],
+        "payments": ["order_id"],
+        "reviews": ["review_id", "order_id"],
+    }
+    customers = [
+        F.col("customer_id"), F.col("customer_unique_id"), lenient_int("customer_zip_code_prefix").alias("zip_code"),
         title_case("customer_city").alias("city"), F.upper("customer_state").alias("state"),
-    )
-    incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cust.columns])
-    cust_incomplete = cust.where(incomplete).select(
-        F.lit("customers").alias("table_name"), F.lit("incomplete").alias("reason"),
-        F.to_json(F.struct(*cust.columns)).alias("row"),
-    )
-    geo = raw["raw_geolocation"].select(
+    ]
+    places = [
         lenient_int("geolocation_zip_code_prefix").alias("zip_prefix"),
         F.round("geolocation_lat", 3).alias("latitude"), F.round("geolocation_lng", 3).alias("longitude"),
         title_case("geolocation_city").alias("city"), F.upper("geolocation_state").alias("state"),
-    )
-    sell = raw["raw_sellers"].select(
-        "seller_id", lenient_int("seller_zip_code_prefix").alias("zip_code"),
+    ]
+    sellers = [
+        F.col("seller_id"), lenient_int("seller_zip_code_prefix").alias("zip_code"),
         title_case("seller_city").alias("city"), F.upper("seller_state").alias("state"),
-    )
+    ]
+    complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in customers])
     return union_all([
-        required("raw_orders", "orders", ["order_id", "customer_id"]),
-        required("raw_order_items", "order_items", ["order_id", "product_id", "seller_id"]),
-        required("raw_payments", "payments", ["order_id"]),
-        required("raw_reviews", "reviews", ["review_id", "order_id"]),
-        cust_incomplete,
-        duplicates(cust.where(~incomplete), "customer_id", "customers"),
-        duplicates(geo, "zip_prefix", "geolocation"),
-        duplicates(sell, "seller_id", "sellers"),
+        *(_with_null(raw[f"raw_{table}"], [F.col(c) for c in ids], table, "missing_required")
+          for table, ids in required.items()),
+        _with_null(raw["raw_customers"], customers, "customers", "incomplete"),
+        _beyond_one_per_key(raw["raw_customers"].where(complete), customers, "customers"),
+        _beyond_one_per_key(raw["raw_geolocation"], places, "geolocation"),
+        _beyond_one_per_key(raw["raw_sellers"], sellers, "sellers"),
     ])
 
 
 def quarantine_counts(rejected: DataFrame) -> DataFrame:
-    return rejected.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    return rejected.groupBy("table_name", "reason").agg(F.sum("copies").alias("rejected_rows"))
 
 
 # ---------------------------------------------------- (spark, root) queries

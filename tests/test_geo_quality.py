@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.quantiles import lower_median
 from starling.plans import geo, quality, silver
-from starling.schemas import SILVER_SOURCES
+from starling.schemas import RAW_SCHEMAS, SILVER_SOURCES
 from starling.session import Tables
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
@@ -110,6 +111,17 @@ def test_quarantine_balances_kept_rows(spark, dataset):
         assert kept + counts.get(table, 0) == raw[SILVER_SOURCES[table]].count(), table
 
 
+def test_quarantine_keeps_rows_as_delivered(spark):
+    raw = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
+    # made-up customers: one with a prefix that is no number, and one delivered three times in two spellings
+    rows = [("c1", "u1", "12a", "rio", "rj"), ("c2", "u2", "77", "rio", "rj"), ("c2", "u2", "77", "rio", "rj"),
+            ("c2", "u2", "077", "RIO", "rj")]
+    raw["raw_customers"] = spark.createDataFrame(rows, RAW_SCHEMAS["raw_customers"])
+    got = {(r["reason"], json.loads(r["row"])["customer_zip_code_prefix"], r["copies"])
+           for r in quality.rejected_rows(raw).collect()}
+    assert got == {("incomplete", "12a", 1), ("duplicate_key", "77", 2)}
+
+
 PROFILE_SQL = """
 SELECT 'raw_reviews' AS table_name, 'review_comment_message' AS column_name, count(*) AS row_count,
        count(*) - count(review_comment_message) AS null_count,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,14 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+def hour_start(ts: Column) -> Column:
+    """The wall-clock hour that a wall-clock time falls in.
+
+    ``date_trunc`` would go through the session's time zone, where an hour may be missing.
+    """
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts))
+
+
 # ------------------------------------------------------------ hourly counts
 
 def start_hourly_counts(orders: DataFrame, checkpoint: str, sink: str, trigger: dict | None = None):
@@ -33,9 +41,7 @@ def start_hourly_counts(orders: DataFrame, checkpoint: str, sink: str, trigger:
     captures = orders.where(F.col("order_id").isNotNull()).select(
         "order_id", wall_clock_ts("order_purchase_timestamp").alias("ts")
     ).where(F.col("ts").isNotNull())
-    # date_trunc would go through the session's time zone, where an hour may be missing.
-    in_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("ts"), F.second("ts"))
-    keyed = captures.select("order_id", (F.col("ts") - in_hour).alias("window_start"))
+    keyed = captures.select("order_id", hour_start(F.col("ts")).alias("window_start"))
     firsts = keyed.dropDuplicates(["order_id", "window_start"])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -133,11 +139,11 @@ def start_late_row_quarantine(orders: DataFrame, checkpoint: str, work: str, del
         rows = batch.where(F.col("order_id").isNotNull()).select(
             "order_id", "order_status", wall_clock_ts("order_purchase_timestamp").alias("purchase_ts")
         ).where(F.col("purchase_ts").isNotNull()).withColumn(
-            "window_start", F.date_trunc("hour", "purchase_ts").cast("timestamp_ntz")
+            "window_start", hour_start(F.col("purchase_ts"))
         )
-        mark = (F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay_hours} HOURS")) if seen else F.lit(
-            None).cast("timestamp_ntz")
-        rows = rows.withColumn("watermark", mark)
+        # As text: a datetime literal would be an instant in the session's time zone.
+        mark = F.lit(seen and seen.isoformat(" ")).cast("timestamp_ntz")
+        rows = rows.withColumn("watermark", mark - F.expr(f"INTERVAL {delay_hours} HOURS"))
         late = F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("watermark"), F.lit(False))
         write_batch(rows.where(late), f"{work}/quarantine", batch_id)
         write_batch(rows.where(~late).drop("watermark"), f"{work}/accepted", batch_id)
@@ -158,24 +164,3 @@ def run_late_row_quarantine(spark: SparkSession, source: str, work: str, delay_h
     return read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).select(
         "order_id", "order_status", "purchase_ts", "window_start", "watermark", "batch_id"
     )
-
-
-def late_rows_in_one_pass(orders_in_order: DataFrame, batch_rows: int, delay_hours: int = 24) -> DataFrame:
-    """The quarantine a batch size of ``batch_rows`` yields, computed in one pass.
-
-    ``orders_in_order`` carries an ``arrival`` column (position in the stream).
-    Used to check the streaming job: batch b holds arrivals
-    [b * batch_rows, (b + 1) * batch_rows).
-    """
-    rows = orders_in_order.where(F.col("order_id").isNotNull()).select(
-        "order_id", "order_status", "arrival", wall_clock_ts("order_purchase_timestamp").alias("purchase_ts")
-    ).withColumn("batch", F.floor(F.col("arrival") / batch_rows))
-    per_batch = rows.groupBy("batch").agg(F.percentile_approx("purchase_ts", 0.5, 10_000).alias("m"))
-    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.withColumn("seen", F.max("m").over(w))
-    out = rows.where(F.col("purchase_ts").isNotNull()).join(marks, "batch").withColumn(
-        "window_start", F.date_trunc("hour", "purchase_ts").cast("timestamp_ntz")
-    ).withColumn("watermark", F.col("seen") - F.expr(f"INTERVAL {delay_hours} HOURS"))
-    return out.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("watermark")).select(
-        "order_id", "order_status", "purchase_ts", "window_start", "watermark"
-    )

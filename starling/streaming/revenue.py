@@ -4,7 +4,8 @@ Item lines arrive as a stream; each is joined to the static order table for
 its purchase time.  Revenue per purchase day is emitted once, when the
 watermark (latest purchase time seen minus the allowed lateness) passes the
 end of the day; rows for an already finalized day are dropped by Spark's
-watermark, and the job reports how many arrived rows were counted.
+watermark, and the job reports how many arrived rows were counted.  A line that
+arrives again counts once.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ def start_daily_revenue(items: DataFrame, orders: DataFrame, checkpoint: str, si
 
     ``orders`` is a static table of live orders (order_id, purchase_ts).
     """
-    lines = items.where(F.col("order_id").isNotNull() & F.col("price").isNotNull()).select(
-        "order_id", F.col("price").cast("double").alias("price")
+    lines = items.dropna(subset=["order_id", "product_id", "seller_id", "price"]).select(
+        "order_id", "order_item_id", F.col("price").cast("double").alias("price")
     )
     timed = lines.join(orders.select("order_id", "purchase_ts"), "order_id").withColumns({
         "event_time": event_time(F.col("purchase_ts")),
@@ -32,6 +33,8 @@ def start_daily_revenue(items: DataFrame, orders: DataFrame, checkpoint: str, si
     })
     daily = (
         timed.withWatermark("event_time", lateness)
+        # All repeats of a line have its order's purchase time, so their state ends with the watermark.
+        .dropDuplicates(["order_id", "order_item_id", "event_time"])
         .groupBy(F.window("event_time", "1 day"), "purchase_date")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("price").cast("decimal(18,4)")).alias("revenue"))
         .select("purchase_date", "lines", F.col("revenue").cast("double").alias("revenue"))

@@ -98,13 +98,33 @@ def test_review_scores_equal_batch(spark):
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected, got.columns), "scores")
 
 
-@pytest.mark.parametrize("files", [3, 8])
-def test_late_quarantine_matches_its_batch_definition(spark, files):
+def late_rows_in_one_pass(ordered, batch_rows, delay_hours=24):
+    """Late rows when batch b holds arrivals [b * batch_rows, (b + 1) * batch_rows)."""
+    rows = ordered.where(F.col("order_id").isNotNull()).select(
+        "order_id", "order_status", "arrival", wall_clock_ts("order_purchase_timestamp").alias("purchase_ts")
+    ).withColumn("batch", F.floor(F.col("arrival") / batch_rows))
+    per_batch = rows.groupBy("batch").agg(F.percentile_approx("purchase_ts", 0.5, 10_000).alias("m"))
+    before = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.withColumn("seen", F.max("m").over(before))
+    out = rows.where(F.col("purchase_ts").isNotNull()).join(marks, "batch").withColumn(
+        "window_start", F.date_trunc("hour", "purchase_ts").cast("timestamp_ntz")
+    ).withColumn("watermark", F.col("seen") - F.expr(f"INTERVAL {delay_hours} HOURS"))
+    return out.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("watermark")).select(
+        "order_id", "order_status", "purchase_ts", "window_start", "watermark"
+    )
+
+
+@pytest.mark.parametrize(("files", "zone"), [(3, "UTC"), (8, "America/New_York")])
+def test_late_quarantine_matches_its_batch_definition(spark, files, zone):
     ordered = arrival_order(spark, "raw_orders")
     folder, size = stage(spark, "raw_orders", files, ordered=ordered)
-    got = streams.run_late_row_quarantine(spark, folder, fresh("late")).drop("batch_id")
-    expected = streams.late_rows_in_one_pass(ordered, size)
-    assert_same_rows(rows_of_spark(got), rows_of_spark(expected, got.columns), "late")
+    expected = rows_of_spark(late_rows_in_one_pass(ordered, size))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = rows_of_spark(streams.run_late_row_quarantine(spark, folder, fresh("late")).drop("batch_id"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, expected, "late")
 
 
 def test_daily_revenue_finalizes_days_without_inventing_rows(spark):
@@ -114,12 +134,9 @@ def test_daily_revenue_finalizes_days_without_inventing_rows(spark):
     latest = conformed.orders_latest_state_query(spark, data_dir("sf0.01"))
     got = {r["purchase_date"]: (r["lines"], r["revenue"]) for r in
            revenue.run_daily_revenue(spark, folder, latest, fresh("daily")).collect()}
-    items = spark.read.parquet(f"{data_dir('sf0.01')}/raw_order_items.parquet").where(
-        F.col("order_id").isNotNull() & F.col("price").isNotNull())
-    live = conformed.live_orders(latest).select("order_id", "purchase_ts")
-    batch = {r["d"]: (r["lines"], r["revenue"]) for r in items.join(live, "order_id").groupBy(
-        F.to_date("purchase_ts").alias("d")).agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"))
-        .collect()}
+    lines = conformed.sales_lines_query(spark, data_dir("sf0.01"))
+    batch = {r["d"]: (r["lines"], r["revenue"]) for r in lines.groupBy(F.to_date("purchase_ts").alias("d")).agg(
+        F.count("*").alias("lines"), F.sum("price").alias("revenue")).collect()}
     assert got and set(got) <= set(batch)
     for day, (lines, rev) in got.items():
         assert lines <= batch[day][0] and rev <= batch[day][1] + 1e-6

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starling.functions import wall_clock_ts
 from starling.operators import pick_one
-from starling.session import Tables
+from starling.session import Tables, new_workdir
+from starling.sources.keyed import merge_into, read_keyed
 
 # Lifecycle rank of an order status; the furthest capture of an order wins.
 STATUS_RANK = {
@@ -36,6 +38,11 @@ LATEST_COLUMNS = (
     "purchase_ts", "approved_at", "carrier_at", "delivered_at", "estimated_at",
 )
 
+LATEST_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in LATEST_COLUMNS[:3]]
+    + [T.StructField(c, T.TimestampNTZType()) for c in LATEST_COLUMNS[3:]]
+)
+
 DEAD_STATUSES = ("canceled", "unavailable")
 
 
@@ -192,7 +199,10 @@ class Conformed:
 
 
 def orders_latest_state_query(spark: SparkSession, raw_root: str) -> DataFrame:
-    return Conformed(Tables(spark, raw_root)).latest
+    """Merge the captures into a new keyed table, which later ones can update, and read it."""
+    target = new_workdir(spark, "order_state")
+    merge_into(Conformed(Tables(spark, raw_root)).latest, target, "order_id", 0, merge_captures)
+    return read_keyed(spark, target, LATEST_SCHEMA)
 
 
 def sales_lines_query(spark: SparkSession, raw_root: str) -> DataFrame:

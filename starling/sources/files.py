@@ -1,9 +1,9 @@
 """CSV and Parquet sources and sinks.
 
 Delivered CSV files have a header row, UTF-8 text, comma separators and
-quoted fields that may hold commas, doubled quotes and line breaks.  They are
-read in multi-line mode with ``"`` as the escape character, so a quoted
-line break never splits a record; the record separator (``\\n`` or ``\\r\\n``)
+quoted fields that may hold commas, doubled quotes and line breaks.  A file with
+a line break inside a quoted value is read in multi-line mode, as a whole; all
+others are split over tasks.  The record separator (``\\n`` or ``\\r\\n``)
 is detected from the file's first line and set explicitly, which keeps line
 breaks inside quoted values byte for byte.  An unquoted empty field is NULL
 and a quoted empty field is the empty string.
@@ -24,14 +24,15 @@ from pyspark.sql import types as T
 _NULL_MARK = "\u0000"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, for listings."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.exists(p)
 
 
@@ -41,11 +42,17 @@ def record_separator(spark: SparkSession, path: str) -> str:
     return "\r\n" if first and first[0][0].endswith("\r") else "\n"
 
 
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a record may go on after the end of its line: some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.option("lineSep", "\n").text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one delivered CSV file; every column is text unless ``schema`` says otherwise."""
     reader = spark.read.options(
         header="true",
-        multiLine="true",
+        multiLine=spans_lines(spark, path),
         encoding="UTF-8",
         quote='"',
         escape='"',
@@ -63,7 +70,7 @@ def list_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
 
     Only the listing (one path per file) reaches the driver.
     """
-    p, fs = _hadoop_path(spark, folder)
+    p, fs = hadoop_path(spark, folder)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.functions import wall_clock_ts
-from starling.plans.conformed import LATEST_COLUMNS, merge_captures, parse_order_captures
+from starling.plans.conformed import LATEST_SCHEMA, merge_captures, parse_order_captures
 from starling.schemas import RAW_SCHEMAS
+from starling.sources.keyed import merge_into, read_keyed
 from starling.streaming.common import drain, file_stream, read_batches, write_batch
 
 HOURLY_SCHEMA = T.StructType([
@@ -69,22 +70,14 @@ def run_hourly_counts(spark: SparkSession, source: str, work: str) -> DataFrame:
 
 # ----------------------------------------------------------- state upsert
 
-LATEST_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in LATEST_COLUMNS[:3]]
-    + [T.StructField(c, T.TimestampNTZType()) for c in LATEST_COLUMNS[3:]]
-)
-
-
 def start_order_state_upsert(orders: DataFrame, checkpoint: str, target: str, trigger: dict | None = None):
     """Merge each micro-batch of captures into the keyed order-state table.
 
-    Every batch writes its merged captures (one row per order) under its own
-    batch id; the table's current state is the merge of all batches.  The
-    merge rule is a maximum over a total order, so it is idempotent and
+    The merge rule is a maximum over a total order, so it is idempotent and
     independent of batch boundaries: a replayed batch changes nothing.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(merge_captures(parse_order_captures(batch)), target, batch_id)
+        merge_into(merge_captures(parse_order_captures(batch)), target, "order_id", batch_id, merge_captures)
 
     return (
         orders.writeStream.foreachBatch(upsert)
@@ -95,13 +88,8 @@ def start_order_state_upsert(orders: DataFrame, checkpoint: str, target: str, tr
 
 
 def order_state_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current state: one row per order over all merged batches."""
-    return merge_captures(read_batches(spark, target, LATEST_SCHEMA).drop("batch_id"))
-
-
-def compact_order_state(spark: SparkSession, target: str, compacted: str) -> None:
-    """Rewrite the merged state as one table (for readers that scan it often)."""
-    order_state_table(spark, target).write.mode("overwrite").parquet(compacted)
+    """The current state: one stored row per order."""
+    return read_keyed(spark, target, LATEST_SCHEMA)
 
 
 def run_order_state_upsert(spark: SparkSession, source: str, work: str) -> DataFrame:

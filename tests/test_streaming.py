@@ -15,6 +15,7 @@ from starling.plans import conformed
 from starling.plans.silver import Silver
 from starling.schemas import RAW_SCHEMAS
 from starling.session import Tables
+from starling.sources.keyed import merge_into, read_keyed
 from starling.streaming import orders as streams
 from starling.streaming import reviews
 from starling.streaming.common import drain, file_stream
@@ -52,6 +53,19 @@ def test_upsert_equals_latest_state(spark):
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected, got.columns), "upsert")
 
 
+def test_replayed_batch_changes_nothing_in_a_keyed_table(spark):
+    captures = conformed.parse_order_captures(spark.read.parquet(f"{data_dir('sf0.001')}/raw_orders.parquet"))
+    target, merge = fresh("keyed"), conformed.merge_captures
+    late = F.crc32("order_id") % 3 == 0
+    merge_into(merge(captures.where(~late | (F.col("order_status") == "shipped"))), target, "order_id", 0, merge)
+    tables = []
+    for _ in range(2):
+        merge_into(merge(captures.where(late)), target, "order_id", 1, merge)
+        tables.append(rows_of_spark(read_keyed(spark, target, conformed.LATEST_SCHEMA)))
+    assert_same_rows(tables[0], rows_of_spark(merge(captures)), "keyed")
+    assert_same_rows(tables[1], tables[0], "replayed")
+
+
 def test_hourly_counts_survive_a_restart(spark):
     ordered = arrival_order(spark, "raw_orders")
     folder = fresh("hourly-src")

@@ -311,12 +311,13 @@ def seller_late_rank(lines: DataFrame, latest: DataFrame, min_delivered: int = 2
         .where(F.col("delivered_orders") >= min_delivered)
         .withColumn("late_rate", F.col("late_orders") / F.col("delivered_orders"))
     )
-    # one row per qualifying seller: the ranking window is small
-    w = Window.orderBy("late_rate")
-    return stats.select(
-        "seller_id", "delivered_orders", "late_orders", "late_rate",
-        F.percent_rank().over(w).alias("pct_rank"),
-    )
+    # Sellers with equal rates share a rank, so only the distinct rates are put in order.
+    rates = stats.groupBy("late_rate").agg(F.count("*").alias("n"))
+    upwards = Window.orderBy("late_rate")
+    below = F.sum("n").over(upwards) - F.col("n")
+    others = F.sum("n").over(upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - 1
+    ranks = rates.select("late_rate", F.coalesce(F.try_divide(below, others), F.lit(0.0)).alias("pct_rank"))
+    return stats.join(ranks, "late_rate").select("seller_id", "delivered_orders", "late_orders", "late_rate", "pct_rank")
 
 
 def state_to_state_flows(lines: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:

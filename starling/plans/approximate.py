@@ -43,9 +43,9 @@ def approx_price_quantiles_by_category(lines: DataFrame, products: DataFrame) ->
 def approx_heavy_hitter_sellers(raw_items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``share`` of all item lines, with their counts."""
     rows = raw_items.where(F.col("seller_id").isNotNull())
-    total = rows.count()
     counts = rows.groupBy("seller_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    return counts.where(F.col("approx_lines") >= F.lit(share * total))
+    total = counts.agg(F.sum("approx_lines").alias("total"))
+    return counts.crossJoin(total).where(F.col("approx_lines") >= share * F.col("total")).drop("total")
 
 
 def uniform_hash(key: Column, seed: int) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -58,11 +59,48 @@ def test_centroids_match_oracle(spark, dataset):
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, geo.GEO_PREFIX_CENTROIDS_SQL, df.columns), "centroids")
 
 
-def test_outliers_are_far_from_median(spark):
-    folder = data_dir("sf0.01")
-    out = geo.geo_outlier_points_query(spark, folder)
-    assert out.where(F.col("distance_km") <= 100).count() == 0
-    assert out.count() > 0
+def km(a, b, c, d):
+    a, b, c, d = map(math.radians, (a, b, c, d))
+    h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+    return 2 * geo.EARTH_RADIUS_KM * math.asin(math.sqrt(min(1, h)))
+
+
+def test_outliers_match_brute_force(spark):
+    raw = Tables(spark, data_dir("sf0.01"))["raw_geolocation"]
+    places = defaultdict(list)
+    for r in geo.parsed_points(raw).collect():
+        places[r["zip_prefix"]].append((r["lat"], r["lng"]))
+    expected = {}
+    for prefix, points in places.items():
+        lat, lng = (sorted(axis)[(len(axis) - 1) // 2] for axis in zip(*points, strict=True))
+        for point, n in Counter(points).items():
+            if km(*point, lat, lng) > 100:
+                expected[prefix, *point] = (pytest.approx(km(*point, lat, lng)), n)
+    got = {(r["zip_prefix"], r["latitude"], r["longitude"]): (r["distance_km"], r["rows"])
+           for r in geo.geo_outlier_points(raw).collect()}
+    assert expected and got == expected
+
+
+def test_freight_bands_match_brute_force(spark):
+    m = geo.Marketplace(spark, data_dir("sf0.01"))
+    centroids = geo.geo_prefix_centroids(m.raw["raw_geolocation"])
+    at = {r["zip_prefix"]: (r["latitude"], r["longitude"]) for r in centroids.collect()}
+    buyers = {r["customer_id"]: at.get(r["zip_code"]) for r in m.silver.customers.collect()}
+    sellers = {r["seller_id"]: at.get(r["zip_code"]) for r in m.silver.sellers.collect()}
+    bands = defaultdict(list)
+    for r in m.lines.collect():
+        ends = sellers.get(r["seller_id"]), buyers.get(r["customer_id"])
+        if all(ends):
+            distance = km(*ends[0], *ends[1])
+            bands[int(distance // 100) * 100].append((distance, r["freight_value"]))
+    expected = {}
+    for band, found in bands.items():
+        stated = [(d, f) for d, f in found if f is not None]
+        expected[band] = (len(found), pytest.approx(sum(d for d, _ in found) / len(found)),
+                          pytest.approx(sum(f for _, f in stated) / len(stated)) if stated else None)
+    got = {r["band_km"]: (r["lines"], r["avg_distance_km"], r["avg_freight"])
+           for r in geo.freight_by_distance_band(m.lines, m.silver.customers, m.silver.sellers, centroids).collect()}
+    assert expected and got == expected
 
 
 def test_city_standardization_ignores_case_padding_and_composition(spark):

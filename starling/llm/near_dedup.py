@@ -9,7 +9,9 @@ is later than every register's, so most elements send only a few.
 
 Texts that agree on all registers of a band meet in that band's bucket.  Pairs
 from the buckets count as links only if the exact Jaccard similarity of their
-sets reaches the threshold, and linked texts form classes.
+sets reaches the threshold, and linked texts form classes.  Each bucket first links
+its texts to two pivots, which settles most buckets; where several classes are left
+in one, the texts outside its main class are compared with all others, tile by tile.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the threshold misses all bands with probability (1 - 0.8**7)**40 = 0.00008.
 BANDS, ROWS = 40, 7
+#: A tile of a bucket holds about so many texts, or bytes of their sets.
+TILE_TEXTS, TILE_BYTES = 64, 4_000_000
 
 
 def weighted_sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,7 +99,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, n, doc, elements, _ in weighted_sets(texts):
             cuts = np.searchsorted(doc, np.arange(n + 1))
             sets = pa.array([elements[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([ids.slice(start, n), sets], ["doc_id", "elements"])
+            yield pa.RecordBatch.from_arrays([ids.slice(start, n), sets, pc.binary_length(sets)], ["doc_id", "elements", "size"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,26 +115,84 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], ["a", "b"])
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) to verify from ``bands`` (doc_id, bands): a text with two pivots of each bucket it is in.
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each set of ``right``."""
+    owner = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in [*left, *right]])
+    _, column = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)))
+    for first in range(0, int(column[-1]) + 1, 4096):
+        a, b = np.searchsorted(column, (first, first + 4096))
+        has = np.zeros((len(left) + len(right), 4096), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        common += has[:len(left)] @ has[len(left):].T
+    return common
+
+
+def _linked_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = set()
+        for tiles in zip(*batch.columns, strict=True):
+            classes = [t.values.field("class_id").to_numpy() for t in tiles]
+            sets = [[np.frombuffer(s.as_buffer(), np.uint64) for s in t.values.field("elements")] for t in tiles]
+            common = common_counts(*sets)
+            sizes = [np.array([len(s) for s in some]) for some in sets]
+            alike = common >= SIMILARITY * (sizes[0][:, None] + sizes[1] - common)
+            i, j = np.nonzero(alike & (classes[0][:, None] != classes[1]))
+            found.update(zip(classes[0][i].tolist(), classes[1][j].tolist(), strict=True))
+        columns = zip(*found, strict=True) if found else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+
+def linked_classes(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes with a link between them, from the buckets that hold more than one class.
+
+    ``buckets`` has (key, doc_id), ``classes`` (doc_id, class_id) and ``sets`` (doc_id,
+    elements, size).  A pair of texts of two classes has one outside the bucket's main
+    class, so only the tiles of those meet all tiles.
+    """
+    members = buckets.join(classes, "doc_id").join(sets.select("doc_id", "size"), "doc_id").select("key", "doc_id", "class_id", "size")
+    parts = members.groupBy("key", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
+    several = parts.groupBy("key").agg(
+        F.max(F.struct("n", "class_id"))["class_id"].alias("main"),
+        F.ceil(F.greatest(F.sum("n") / TILE_TEXTS, F.sum("bytes") / TILE_BYTES)).alias("tiles"),
+        F.count("*").alias("classes"),
+    ).where("classes > 1")
+    tiled = members.join(several, "key").select(
+        "key", "doc_id", "class_id", F.expr("class_id <> main").alias("outside"), F.expr("pmod(xxhash64(doc_id), tiles)").alias("tile"),
+    )
+    texts = F.collect_list(F.struct("class_id", "elements")).alias("texts")
+    tiles = stored(tiled.join(sets, "doc_id").groupBy("key", "tile", "outside").agg(texts), "tiles")
+    outside = tiles.where("outside").select("key", F.col("texts").alias("left"))
+    return outside.join(tiles.select("key", F.col("texts").alias("right")), "key").select("left", "right").mapInArrow(
+        _linked_classes, "a long, b long",
+    )
+
+
+def candidate_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) to verify from ``buckets`` (key, doc_id, n): a text with two pivots of each bucket it is in.
 
     One pivot is the text that shares buckets with most others, which in a group of
     edited copies is its centre; the other is drawn anew for every bucket.  A bucket
     of n texts so gives at most 2n pairs, and texts that are alike share many buckets.
     """
-    rows = bands.select("doc_id", F.explode("bands").alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    rows = stored(rows.join(shared, "key"), "buckets")
-    degree = rows.groupBy("doc_id").agg(F.sum("n").alias("degree"))
-    ranked = rows.join(degree, "doc_id")
+    degree = buckets.groupBy("doc_id").agg(F.sum("n").alias("degree"))
+    ranked = buckets.join(degree, "doc_id")
     pivots = ranked.groupBy("key").agg(
         F.max(F.struct("degree", "doc_id")).alias("hub"),
         F.min(F.struct(F.xxhash64("key", "doc_id").alias("draw"), "doc_id")).alias("drawn"),
     ).select("key", F.array("hub.doc_id", "drawn.doc_id").alias("pivots"))
-    pairs = rows.join(pivots, "key").select("doc_id", F.explode("pivots").alias("pivot")).where("doc_id <> pivot")
+    pairs = buckets.join(pivots, "key").select("doc_id", F.explode("pivots").alias("pivot")).where("doc_id <> pivot")
     return pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
 
 
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """The buckets that several texts of ``bands`` (doc_id, bands) are in: (key, doc_id, n texts)."""
+    rows = bands.select("doc_id", F.explode("bands").alias("key"))
+    return rows.join(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Return (doc_id, class_id) for every row of ``docs`` (doc_id, text); other columns are ignored.
 
@@ -145,16 +207,20 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     first = signed.groupBy("copy").agg(F.min("doc_id").alias("first"))
     copies = signed.select("doc_id", "copy").join(first, "copy").select("doc_id", "first")
     distinct = signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    pairs = stored(candidate_pairs(distinct.dropDuplicates(["doc_id"])), "candidates")
+    buckets = stored(shared_buckets(distinct.dropDuplicates(["doc_id"])), "buckets")
+    pairs = stored(candidate_pairs(buckets), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, elements binary")
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, elements binary, size int")
     sets = stored(sets, "elements")
     left = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("right"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    classes = connected_components(both.mapInArrow(_similar, "a long, b long"))
-    joined = copies.join(classes.withColumnRenamed("node", "first"), "first", "left")
-    return joined.select("doc_id", F.coalesce("component", "first").alias("class_id"))
+    near = connected_components(both.mapInArrow(_similar, "a long, b long")).withColumnRenamed("node", "doc_id")
+    classes = wanted.join(near, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+    classes = stored(classes, "classes")
+    merged = connected_components(linked_classes(buckets, classes, sets)).withColumnRenamed("node", "class_id")
+    classes = classes.join(merged, "class_id", "left").select(F.col("doc_id").alias("first"), F.coalesce("component", "class_id").alias("class_id"))
+    return copies.join(classes, "first", "left").select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

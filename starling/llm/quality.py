@@ -39,14 +39,15 @@ MARKS = b".,;:!?"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_upper", "n_digits", "n_lines")
 #: Shares that form the vector of a text, each in units of a difference that is harmless:
 #: a heading that comes back at the end, or a telephone number, doesn't make a text an outlier.
+#: Repetition counts by its logarithm, so that it can exceed ``FARTHEST`` without any other fault.
 VECTOR = {
     "word_length": "ln(word_chars / n_words) / 0.05",
     "symbols": "n_symbols / word_chars / 0.01",
     "marks": "n_marks / n_words / 0.1",
     "upper": "n_upper / word_chars / 0.05",
     "digits": "n_digits / word_chars / 0.05",
-    "dup_lines": "n_dup_lines / n_lines / 0.2",
-    "repeats": "n_repeat_words / n_words / 0.15",
+    "dup_lines": "ln(n_lines / (n_lines - n_dup_lines)) / 0.2",
+    "repeats": "ln(n_words / (n_words - n_repeat_words)) / 0.1",
 }
 _PAIRS = list(itertools.combinations_with_replacement(range(len(VECTOR)), 2))
 

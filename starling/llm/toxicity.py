@@ -103,8 +103,14 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
     return score(text)
 
 
-def learn_lexicon(texts: Sequence[str], toxic: Sequence[int], cover: int = COVER) -> Lexicon:
-    """Learn terms, weights and the score's scale from labelled texts."""
+def learn_lexicon(
+    texts: Sequence[str], toxic: Sequence[int], cover: int = COVER, stands_for: tuple[float, float] = (1.0, 1.0),
+) -> Lexicon:
+    """Learn terms, weights and the score's scale from labelled texts.
+
+    A clean and a toxic example stand for so many documents each, so that scores
+    follow the class rates of all documents and not those of the examples.
+    """
     examples = dict(zip(texts, toxic, strict=True))
     starts = [
         Counter(w[:n] for w in set(fold(t).split()) for n in range(SHORTEST, min(LONGEST, len(w)) + 1)) for t in examples
@@ -124,6 +130,7 @@ def learn_lexicon(texts: Sequence[str], toxic: Sequence[int], cover: int = COVER
     open_texts = [s for s, y in zip(starts, labels, strict=True) if y]
     hits = [sum(s[t] for t in terms) for s in open_texts]
     # By chance a term meets only toxic texts k times with probability rate**k; so many make it unlikely among all terms.
+    # The k texts are examples, so the rate is that of the examples.
     least = max(3, math.ceil(math.log(max(len(in_toxic), 2)) / -math.log(n_toxic / len(labels))))
     candidates = {t for t, n in in_toxic.items() if n >= least and weight(t) > 2}
     while True:
@@ -141,16 +148,16 @@ def learn_lexicon(texts: Sequence[str], toxic: Sequence[int], cover: int = COVER
         candidates = {t for t in candidates if not t.startswith(best) and not best.startswith(t)}
     lexicon = Lexicon(tuple(sorted(terms.items())))
     densities = np.array([density(t, lexicon) for t in examples])
-    return Lexicon(lexicon.terms, lexicon.exceptions, *_logistic(densities, labels))
+    return Lexicon(lexicon.terms, lexicon.exceptions, *_logistic(densities, labels, np.array(stands_for)[labels]))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a lightly regularized logistic regression, by Newton steps."""
+def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a lightly regularized, weighted logistic regression, by Newton steps."""
     design, at = np.column_stack((x, np.ones(len(x)))), np.array([1.0, -2.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ at, -30, 30)))
-        slope = design.T @ (y - p) - 0.1 * at
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
+        slope = design.T @ (weights * (y - p)) - 0.1 * at
+        curve = (design * (weights * p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
         at = at + np.clip(np.linalg.solve(curve, slope), -2, 2)
     return max(float(at[0]), 1e-3), float(at[1])
 
@@ -163,14 +170,17 @@ def is_held_out(doc_id: Column) -> Column:
 def trained_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn from ``labels`` (doc_id, toxic) of documents that are not held out.
 
-    At most ``MOST_EXAMPLES`` of each class are used, drawn by a hash of doc_id.
+    At most ``MOST_EXAMPLES`` of each class are used, drawn by a hash of doc_id; they
+    are weighted by the number of labels of their class.
     """
     open_labels = labels.where("toxic IS NOT NULL").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    counts = dict(open_labels.groupBy("toxic").count().collect())
+    clean, toxic = (max(1.0, counts.get(y, 0) / MOST_EXAMPLES) for y in (0, 1))
     drawn = F.xxhash64("doc_id")
     some = [open_labels.where(F.col("toxic") == y).orderBy(drawn, "doc_id").limit(MOST_EXAMPLES) for y in (0, 1)]
     rows = docs.select("doc_id", "text").join(some[0].union(some[1]), "doc_id").where("text IS NOT NULL").collect()
     rows.sort(key=lambda r: r.doc_id)
-    return learn_lexicon([r.text for r in rows], [r.toxic for r in rows])
+    return learn_lexicon([r.text for r in rows], [r.toxic for r in rows], stands_for=(clean, toxic))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

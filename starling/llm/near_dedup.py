@@ -7,7 +7,9 @@ that arrived first.  Two texts agree on a register with the probability Jaccard
 similarity of their weighted sets.  An element stops as soon as its next arrival
 is later than every register's, so most elements send only a few.
 
-Texts that agree on all registers of a band meet in that band's bucket.  Pairs
+Texts that agree on all registers of a band meet in that band's bucket.  A text that
+repeats runs also has a signature in which every run weighs 1, as in the similarity
+that decides, so repetition in what tells two texts apart doesn't hide a link.  Pairs
 from the buckets count as links only if the exact Jaccard similarity of their
 sets reaches the threshold, and linked texts form classes.  Each bucket first links
 its texts to two pivots, which settles most buckets; where several classes are left
@@ -75,21 +77,37 @@ def signatures(doc: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_doc
 
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each band of each signature; keys of different bands differ."""
-    rows = signature.reshape(len(signature), bands, -1)
+    rows = signature.reshape(len(signature), bands, signature.shape[1] // bands)
     key = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
     for i in range(rows.shape[2]):
         key = byte_words.mix(key ^ rows[:, :, i])
     return key.view(np.int64)
 
 
+def text_bands(doc: np.ndarray, elements: np.ndarray, counts: np.ndarray, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """The band keys of every document and which of them count: two (n_docs, 2 * BANDS) arrays.
+
+    The first half is drawn with weight 1 for every element.  The second is drawn with
+    weights by count; it counts where a document repeats elements and the keys differ.
+    """
+    plain = band_keys(signatures(doc, elements, np.ones(len(doc)), n_docs, BANDS * ROWS), BANDS)
+    repeats = np.bincount(doc[counts > 1], minlength=n_docs) > 0
+    some, number = repeats[doc], np.cumsum(repeats) - 1
+    weighted = plain.copy()
+    weighted[repeats] = band_keys(
+        signatures(number[doc[some]], elements[some], 1 + np.log(counts[some]), int(repeats.sum()), BANDS * ROWS), BANDS,
+    )
+    filled = np.bincount(doc, minlength=n_docs) > 0
+    return np.hstack((plain, weighted)), np.hstack((np.repeat(filled[:, None], BANDS, axis=1), weighted != plain))
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, copies, texts = batch.columns
         for start, n, doc, elements, counts in weighted_sets(texts):
-            keys = band_keys(signatures(doc, elements, 1 + np.log(counts), n, BANDS * ROWS), BANDS)
-            filled = np.bincount(doc, minlength=n) > 0
-            offsets = np.concatenate(([0], np.cumsum(filled * BANDS))).astype(np.int32)
-            bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[filled].ravel()))
+            keys, used = text_bands(doc, elements, counts, n)
+            offsets = np.concatenate(([0], np.cumsum(used.sum(axis=1)))).astype(np.int32)
+            bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[used]))
             yield pa.RecordBatch.from_arrays([ids.slice(start, n), copies.slice(start, n), bands], ["doc_id", "copy", "bands"])
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.llm.storage import stored
+from starling.llm.storage import numbered, stored
 from starling.operators.sequence import running_sum_in_group
 from starling.session import read_table
 
@@ -114,10 +114,10 @@ def mix_layout(sizes: DataFrame, targets: DataFrame, key: str) -> DataFrame:
     return parts.join(mix_slots(targets).hint("shuffle_merge"), ["stream", "block"]).drop("stream", "block")
 
 
-def _sized(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents with their word counts and stream, and the targets of the sources."""
-    counted = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    counted = stored(counted.withColumn("row", F.monotonically_increasing_id()), "word_counts")
+def _sized(docs: DataFrame, row: Column) -> tuple[DataFrame, DataFrame]:
+    """Documents with their word counts, stream and the key ``row``, and the targets of the sources."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    counted = stored(docs.select("doc_id", "source", size.alias("size"), row.alias("row")), "word_counts")
     targets = stored(source_targets(counted), "targets")
     named = targets.withColumnRenamed("source", "name")
     sizes = counted.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -131,7 +131,7 @@ def mixed_words(docs: DataFrame) -> DataFrame:
     NULL texts have no words; a NULL source is a source of its own; other columns
     are ignored.  The same documents always give the same mix.
     """
-    sizes, targets = _sized(docs)
+    sizes, targets = _sized(docs, F.monotonically_increasing_id())
     taken = mix_layout(sizes, targets, "row").groupBy("row").agg(F.sum("words").alias("taken"))
     return sizes.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
@@ -143,16 +143,18 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     A document comes once for each turn that takes it whole; a turn that takes only
     some of its blocks gives a row for each stretch of words between the gaps.
-    A document without words is in no block and so not in the mix.
+    A document without words is in no block and so not in the mix.  Every row is a
+    document of its own, also where doc_id is NULL or repeated.
     """
-    sizes, targets = _sized(docs)
-    parts = mix_layout(sizes.dropDuplicates(["doc_id"]), targets, "doc_id")
-    by_turn = Window.partitionBy("doc_id", "turn").orderBy("first_word")
+    rows = numbered(docs, "rows")
+    sizes, targets = _sized(rows, F.col("__row"))
+    parts = mix_layout(sizes, targets, "row")
+    by_turn = Window.partitionBy("row", "turn").orderBy("first_word")
     gap = F.coalesce(F.lag(F.col("first_word") + F.col("words")).over(by_turn), F.lit(-1)) != F.col("first_word")
     stretches = parts.withColumn("gap", gap.cast("int")).withColumn("stretch", F.sum("gap").over(by_turn))
-    stretches = stretches.groupBy("doc_id", "turn", "stretch").agg(F.min("first_word").alias("__first"), F.sum("words").alias("__words"))
-    size = sizes.select("doc_id", F.col("size").alias("__size")).dropDuplicates(["doc_id"])
-    taken = docs.join(stretches.join(size, "doc_id").drop("turn", "stretch"), "doc_id")
+    stretches = stretches.groupBy("row", "turn", "stretch").agg(F.min("first_word").alias("__first"), F.sum("words").alias("__words"))
+    stretches = stretches.join(sizes.select("row", F.col("size").alias("__size")), "row").drop("turn", "stretch")
+    taken = rows.join(stretches.withColumnRenamed("row", "__row"), "__row")
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     part = F.array_join(F.slice(words, F.col("__first").cast("int") + 1, F.col("__words").cast("int")), "")
     taken = taken.withColumn("text", F.when(F.col("__words") == F.col("__size"), F.col("text")).otherwise(part))

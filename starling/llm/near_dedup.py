@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import byte_words
-from starling.llm.storage import stored
+from starling.llm.storage import numbered, stored
 from starling.operators.components import connected_components
 from starling.session import read_table
 
@@ -242,9 +242,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each class, the document with the smallest doc_id stays."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` without near duplicates: of each class, the row with the smallest doc_id stays.
+
+    A doc_id may be NULL, which counts as the largest, or come several times; each row is judged by its own text.
+    """
+    rows = numbered(docs, "rows")
+    classes = near_duplicate_classes(rows.select(F.col("__row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "__row")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "__row")
+    kept = classes.join(rows.select("__row", "doc_id"), "__row").groupBy("class_id").agg(F.min(order)["__row"].alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def near_duplicates_query(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starling.session import new_workdir
 
@@ -19,6 +20,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """Store ``df`` with ``__row``, a key of its own for every row, whatever its other columns hold."""
+    return stored(df.withColumn("__row", F.monotonically_increasing_id()), purpose)
+
+
 def open_file(uri: str, mode: str = "rb"):
     """Open a file of the shared storage from inside a task, for reading or writing.
 

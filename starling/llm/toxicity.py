@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import functools
 import math
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -56,7 +58,9 @@ def fold(text: str) -> str:
 @functools.cache
 def _folding() -> dict[int, int | str]:
     wide = {0xFF41 + i: ord("a") + i for i in range(26)}
-    signs = {i: " " for i in range(128) if not chr(i).isalnum()}
+    # Punctuation, symbols, spaces, control and format characters of all scripts; combining marks belong to their letters.
+    apart = {"Cc", "Cf", "Pc", "Pd", "Pe", "Pf", "Pi", "Po", "Ps", "Sc", "Sk", "Sm", "So", "Zl", "Zp", "Zs"}
+    signs = {i: " " for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i)) in apart}
     return {**signs, **wide, **{ord(c): " " for c in "269"}, **LOOKALIKES}
 
 

@@ -29,14 +29,13 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit IDs."""
+    """Encodes texts to little-endian unsigned 32-bit IDs, as the library does with the file's own settings."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.chars = 0
 

@@ -2,8 +2,9 @@
 
 Each step looks only at the groups that the one before left open.  A text whose length
 or beginning no other text has is settled by the narrow table of lengths and hashes;
-only the other texts are read again, moved if need be, and hashed as a whole.
-Texts are equal if they are the same after every run of white space is made one space.
+only the other texts are hashed as a whole.  Which these are, the second reading looks
+up in a bit map of fixed size.  Where that has a false hit, a text is hashed in vain.
+No text is moved between tasks.  Texts are equal if they are the same after every run of white space is made one space.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from starling.session import read_table
 
 #: Characters of the beginning that the second step compares.
 HEAD = 256
+#: Words of 64 bits in the map of open groups, which is broadcast.
+MAP_WORDS = 1 << 17
 #: White space that is not already a single space.
 UNEVEN = r"\x20*+[\x09-\x0D][\x20\x09-\x0D]*+|\x20{2,}+"
 
@@ -26,9 +29,14 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), UNEVEN, " ")
 
 
-def _marked(docs: DataFrame) -> DataFrame:
-    text = normalized(F.col("text"))
-    return docs.withColumns({"__length": F.length(text), "__head": F.xxhash64(F.substring(text, 1, HEAD))})
+def _marks(text: Column) -> tuple[Column, Column]:
+    """The length of a normalized text and a hash of its beginning."""
+    return F.length(text).alias("length"), F.xxhash64(F.substring(text, 1, HEAD)).alias("head")
+
+
+def _slot(length: Column, head: Column) -> Column:
+    """The place of a group in the bit map."""
+    return F.pmod(F.xxhash64(length, head), F.lit(64 * MAP_WORDS))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -40,26 +48,28 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     are rows of their own.  Columns of those names are replaced.
     """
     docs = docs.drop("keep_id", "group_size", "kept")
-    others = [c for c in docs.columns if c != "text"]
-    marks = stored(_marked(docs).drop("text"), "text_marks")
-    rows, steps = marks.select("doc_id", "__length", "__head"), (["__length"], ["__length", "__head"])
-    for keys in steps:
-        repeated = stored(group_sizes(rows, keys).where("group_rows > 1"), "open_groups")
-        rows = stored(join_groups(rows, repeated, keys).drop("group_rows"), "open_rows")
-    open_rows = rows.distinct().select(F.col("doc_id").alias("__doc"), F.col("__length").alias("__l"), F.col("__head").alias("__h"))
-    same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("__length") == F.col("__l")) & (F.col("__head") == F.col("__h"))
-
-    alone = marks.join(open_rows, same, "left_anti").select(
-        *others, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
-    )
-    read_again = _marked(docs).join(open_rows, same, "left_semi")
-    hashed = numbered(read_again.select(*others, F.sha2(normalized(F.col("text")), 256).alias("__whole")), "whole_hashes")
+    others, text = [c for c in docs.columns if c != "text"], normalized(F.col("text"))
+    rows = stored(docs.select(*_marks(text)), "text_marks")
+    same_length = stored(group_sizes(rows, ["length"]).where("group_rows > 1"), "same_length")
+    rows = join_groups(rows, same_length, ["length"]).drop("group_rows")
+    same_head = group_sizes(rows, ["length", "head"]).where("group_rows > 1")
+    slot = _slot(F.col("length"), F.col("head"))
+    bits = F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS int))")).alias("__bits")
+    bit_map = same_head.select(slot.alias("slot")).groupBy(F.expr("slot DIV 64").alias("__word")).agg(bits)
+
+    placed = docs.withColumn("__slot", _slot(*_marks(text))).withColumn("__word", F.expr("__slot DIV 64"))
+    is_open = F.expr("coalesce(getbit(__bits, CAST(__slot % 64 AS int)), 0) = 1")
+    hashed = placed.join(F.broadcast(bit_map), "__word", "left").select(*others, F.when(is_open, F.sha2(text, 256)).alias("__whole"))
+    hashed = numbered(hashed, "whole_hashes")
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "__row")
-    groups = hashed.groupBy("__whole").agg(F.min(order).alias("__first"), F.count("*").alias("group_rows"))
-    grouped = join_groups(hashed, stored(groups, "equal_texts"), ["__whole"]).select(
+    groups = hashed.where("__whole IS NOT NULL").groupBy("__whole").agg(F.min(order).alias("__first"), F.count("*").alias("group_rows"))
+    grouped = join_groups(hashed.where("__whole IS NOT NULL"), stored(groups, "equal_texts"), ["__whole"]).select(
         *others, F.col("__first.doc_id").alias("keep_id"), F.col("group_rows").alias("group_size"),
         (F.col("__row") == F.col("__first.__row")).alias("kept"),
     )
+    alone = hashed.where("__whole IS NULL").select(
+        *others, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
+    )
     return alone.union(grouped)
 
 

@@ -54,8 +54,8 @@ EXCEPTIONS = (
 
 def fold(text: str) -> str:
     """The text as spaced lower-case letters, with a space at either end."""
-    text = text if text.isascii() else unicodedata.normalize("NFKC", text)
-    return f" {text.lower().translate(_folding())} "
+    text = text.lower().translate(_folding())
+    return f" {text if text.isascii() else unicodedata.normalize('NFKC', text).lower().translate(_folding())} "
 
 
 @functools.cache

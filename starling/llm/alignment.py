@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from starling.llm.groups import join_groups
 from starling.llm.storage import numbered, stored
+from starling.llm.tokens import Recent
 from starling.session import read_table
 
-#: Characters of pieces that a worker keeps before it starts afresh.
-KEPT_CHARS = 12_000_000
+#: A worker keeps the pieces of the last so many characters of new ones, and as many from before.
+KEPT_CHARS = 5_000_000
 #: Pairs of ids in over this share of all (document, pair) rows are large groups.
 LARGE = 1 / 20_000
 
@@ -128,8 +129,7 @@ class Aligner:
         pieces = ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))
         self.bytes_b = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
         self.lengths_a, self.lengths_b = (np.array([len(t.get(i, b"")) for i in range(max(t) + 1)]) for t in (self.bytes_a, self.bytes_b))
-        self.known: dict[str, Piece | None] = {}
-        self.chars = 0
+        self.recent = Recent(KEPT_CHARS)
 
     def learn(self, texts: list[str]) -> None:
         """Align pieces of text, each with a space before it; a piece whose tokens give other bytes gets None."""
@@ -140,7 +140,7 @@ class Aligner:
             if b"".join(map(self.bytes_a.get, a)) == whole == b"".join(map(self.bytes_b.get, b)):
                 pairs.append((text, a, b))
             else:
-                self.known[text] = None
+                self.recent.known[text] = None
         if not pairs:
             return
         ids = [np.fromiter(itertools.chain.from_iterable(pair[side] for pair in pairs), np.int64) for side in (1, 2)]
@@ -159,20 +159,16 @@ class Aligner:
         counts = np.column_stack([np.diff(at) for at in (at_a, at_b, at_group, at_link, at_shared)])
         for i, (text, _, _) in enumerate(pairs):
             groups = "".join(tokens[at_a[i] + at_b[i]:at_a[i + 1] + at_b[i + 1]])
-            self.known[text] = Piece(groups, links[at_link[i]:at_link[i + 1]].tobytes(), counts[i].tobytes())
+            self.recent.known[text] = Piece(groups, links[at_link[i]:at_link[i + 1]].tobytes(), counts[i].tobytes())
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
         """Groups, distinct links, how often each occurs, and the five counts of every text."""
         cut = [[] if not t else _CUT.split(t) if _OTHER_SPACE.search(t) else t.split(" ") for t in texts]
-        if self.chars > KEPT_CHARS:
-            self.known, self.chars = {}, 0
-        new = list({p for pieces in cut for p in pieces if p not in self.known})
-        self.chars += sum(map(len, new))
-        for some in itertools.batched(new, 2000):
+        for some in itertools.batched(self.recent.missing(itertools.chain.from_iterable(cut)), 2000):
             self.learn(list(some))
         nothing = "", np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(5, np.int64)
         for pieces in cut:
-            found = [self.known[p] for p in pieces]
+            found = [self.recent.known[p] for p in pieces]
             if not found or None in found:
                 yield nothing
                 continue

@@ -16,8 +16,8 @@ from collections.abc import Iterable, Iterator
 
 #: Marks the end of each document.
 END = (0).to_bytes(4, "little")
-#: Characters of words that a worker keeps before it starts afresh.
-KEPT_CHARS = 12_000_000
+#: A worker keeps the words of the last so many characters of new ones, and as many from before.
+KEPT_CHARS = 9_000_000
 
 _NOT_A_WORD_START = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -28,6 +28,28 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class Recent:
+    """What a worker knows about texts it has met, by text.
+
+    Texts that were not met again while ``most`` characters of others came are forgotten.
+    """
+
+    def __init__(self, most: int):
+        self.most, self.chars = most, 0
+        self.known: dict = {}
+        self.earlier: dict = {}
+
+    def missing(self, texts: Iterable[str]) -> list[str]:
+        """The texts to be added to ``known``, which holds all the others now."""
+        if self.chars > self.most:
+            self.earlier, self.known, self.chars = self.known, {}, 0
+        new = {t for t in texts if t not in self.known}
+        again = [t for t in new if t in self.earlier]
+        self.known.update((t, self.earlier.pop(t)) for t in again)
+        self.chars += sum(map(len, new))
+        return list(new.difference(again))
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit IDs, as the library does with the file's own settings."""
 
@@ -36,8 +58,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.chars = 0
+        self.recent = Recent(KEPT_CHARS)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -46,12 +67,9 @@ class Encoder:
         """The IDs of each whole text, without an end mark."""
         words = [_WORD_START.split(t) if _NOT_A_WORD_START.search(t) else t.split(" ") for t in texts]
         firsts = self.ids([w.pop(0) for w in words])
-        if self.chars > KEPT_CHARS:
-            self.known, self.chars = {}, 0
-        known = self.known
-        new = list({w for one in words for w in one if w not in known})
+        new = self.recent.missing(itertools.chain.from_iterable(words))
+        known = self.recent.known
         known.update(zip(new, self.ids([f" {w}" for w in new]), strict=True))
-        self.chars += sum(map(len, new))
         return [first + b"".join(map(known.__getitem__, one)) for first, one in zip(firsts, words, strict=True)]
 
 

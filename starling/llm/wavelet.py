@@ -31,7 +31,7 @@ def write_matrix(values: np.ndarray, extra: dict, out: BinaryIO) -> None:
         counts = np.add.reduceat(ones, np.arange(0, len(ones), BLOCK), dtype=np.int64)
         planes.append({"bit": bit, "sizes": [len(b) for b in blocks], "ones": counts.tolist()})
         body += blocks
-        narrow = np.concatenate((narrow[~ones], narrow[ones]))
+        narrow = np.concatenate((narrow.compress(~ones), narrow.compress(ones)))
     header = json.dumps({"length": len(values), "planes": planes, "extra": extra}).encode()
     out.write(MAGIC + len(header).to_bytes(8, "little") + header)
     for block in body:

@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.groups import group_sizes, join_groups
+from starling.llm.groups import group_sizes, join_groups, with_possible_member
 from starling.llm.storage import numbered, stored
 from starling.session import read_table
 
 #: Characters of the beginning that the second step compares.
 HEAD = 256
-#: Words of 64 bits in the map of open groups, which is broadcast.
-MAP_WORDS = 1 << 17
 #: White space that is not already a single space.
 UNEVEN = r"\x20*+[\x09-\x0D][\x20\x09-\x0D]*+|\x20{2,}+"
 
@@ -34,11 +32,6 @@ def _marks(text: Column) -> tuple[Column, Column]:
     return F.length(text).alias("length"), F.xxhash64(F.substring(text, 1, HEAD)).alias("head")
 
 
-def _slot(length: Column, head: Column) -> Column:
-    """The place of a group in the bit map."""
-    return F.pmod(F.xxhash64(length, head), F.lit(64 * MAP_WORDS))
-
-
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text and others) without its text, with its group of equal texts.
 
@@ -53,13 +46,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     same_length = stored(group_sizes(rows, ["length"]).where("group_rows > 1"), "same_length")
     rows = join_groups(rows, same_length, ["length"]).drop("group_rows")
     same_head = group_sizes(rows, ["length", "head"]).where("group_rows > 1")
-    slot = _slot(F.col("length"), F.col("head"))
-    bits = F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS int))")).alias("__bits")
-    bit_map = same_head.select(slot.alias("slot")).groupBy(F.expr("slot DIV 64").alias("__word")).agg(bits)
-
-    placed = docs.withColumn("__slot", _slot(*_marks(text))).withColumn("__word", F.expr("__slot DIV 64"))
-    is_open = F.expr("coalesce(getbit(__bits, CAST(__slot % 64 AS int)), 0) = 1")
-    hashed = placed.join(F.broadcast(bit_map), "__word", "left").select(*others, F.when(is_open, F.sha2(text, 256)).alias("__whole"))
+    placed = with_possible_member(docs, F.xxhash64(*_marks(text)), same_head.select(F.xxhash64("length", "head").alias("key")), "__open")
+    hashed = placed.select(*others, F.when(F.col("__open"), F.sha2(text, 256)).alias("__whole"))
     hashed = numbered(hashed, "whole_hashes")
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "__row")
     groups = hashed.where("__whole IS NOT NULL").groupBy("__whole").agg(F.min(order).alias("__first"), F.count("*").alias("group_rows"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import byte_words
+from starling.llm.groups import with_possible_member
 from starling.llm.storage import numbered, stored
 from starling.operators.components import connected_components
 from starling.session import read_table
@@ -206,9 +207,17 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
-    """The buckets that several texts of ``bands`` (doc_id, bands) are in: (key, doc_id, n texts)."""
+    """The buckets that several texts of ``bands`` (doc_id, bands) are in: (key, doc_id, n texts).
+
+    Texts that are much alike meet in many buckets; of buckets that hold the same texts,
+    told by two sums of hashes, one is enough.
+    """
     rows = bands.select("doc_id", F.explode("bands").alias("key"))
-    return rows.join(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+    # Sums of 32-bit values can't overflow.
+    halves = [F.sum(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(i)), 32)).alias(f"sum{i}") for i in (0, 1)]
+    kept = rows.groupBy("key").agg(F.count("*").alias("n"), *halves).where("n > 1")
+    kept = kept.groupBy("n", "sum0", "sum1").agg(F.min("key").alias("key"))
+    return rows.join(kept.select("key", "n"), "key")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -228,7 +237,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     buckets = stored(shared_buckets(distinct.dropDuplicates(["doc_id"])), "buckets")
     pairs = stored(candidate_pairs(buckets), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, elements binary, size int")
+    # Only few texts are needed again: the others are left out before the join moves them.
+    texts = with_possible_member(texts, F.xxhash64("doc_id"), wanted.select(F.xxhash64("doc_id").alias("key")), "wanted").where("wanted")
+    sets = texts.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, elements binary, size int")
     sets = stored(sets, "elements")
     left = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("right"))

@@ -23,6 +23,8 @@ from starling.sources.files import hadoop_path
 LEAST_BUCKETS = 32
 #: Stored bytes of a bucket, on average, above which the table gets more buckets.
 BUCKET_BYTES = 256 << 20
+#: Most tasks that write one bucket.
+BUCKET_TASKS = 8
 
 
 def _numbered(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
@@ -69,9 +71,13 @@ def _bucket(key: str, count: int) -> Column:
 
 
 def write_buckets(rows: DataFrame, root: str, key: str, version: int, count: int) -> None:
-    """Write ``rows`` as version ``version`` of the buckets they fall in, replacing what those held."""
+    """Write ``rows`` as version ``version`` of the buckets they fall in, replacing what those held.
+
+    Several tasks share a bucket, as one key may hold much of the table.
+    """
     placed = rows.withColumns({"of": F.lit(count), "bucket": _bucket(key, count)})
-    placed.repartition("bucket").write.mode("overwrite").partitionBy("of", "bucket").parquet(f"{root}/version={version}")
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(BUCKET_TASKS))
+    placed.repartition("bucket", share).write.mode("overwrite").partitionBy("of", "bucket").parquet(f"{root}/version={version}")
 
 
 def merge_into(rows: DataFrame, root: str, key: str, version: int, merge: Callable[[DataFrame], DataFrame],

@@ -2,8 +2,9 @@
 
 Only the table of piece lengths, at most 2048 counts, reaches the driver.  There
 the large lengths are put into groups of equal cardinality and rounded up to the
-largest of their group, bins are configured for these few sizes, the actual lengths
-take their places, and the small ones then go where they fit best.  The plan is a
+largest of their group.  A linear programme finds how many sequences of which
+configuration hold these few sizes best, the actual lengths take their places, and the
+small ones and what is left over then go where they fit best.  The plan is a
 list of runs of equal bins, so its size depends on the number of lengths and not on
 the number of documents.  Tasks rank the pieces within their length and look their
 places up in the plan.
@@ -29,110 +30,125 @@ from starling.session import read_table
 CAPACITY = 2048
 #: Lengths up to this are small: they fill what the configurations leave.
 SMALL = 256
-GROUPS = 2048
+GROUPS = 64
+#: The configurations may need so much more than the fewest sequences, as a share.
+NEARLY = 5e-4
 
 #: A run of equal bins: how many, and the (length, first rank) of each piece in them.
 Run = tuple[int, list[tuple[int, int]]]
 
 
 def round_up(counts: dict[int, int], groups: int) -> list[tuple[int, list[list[int]]]]:
-    """Groups of equal cardinality, largest first: (rounded size, [[length, first rank, count], ...])."""
+    """Groups of equal cardinality, largest first: (rounded size, [[length, first rank, count], ...]).
+
+    Groups that round to the same size are one.
+    """
     share, found, room = -(-sum(counts.values()) // groups), [], 0
     for length in sorted(counts, reverse=True):
         rank = 0
         while rank < counts[length]:
             if not room:
-                found.append((length, []))
                 room = share
+                if not found or found[-1][0] != length:
+                    found.append((length, []))
             taken = min(room, counts[length] - rank)
             found[-1][1].append([length, rank, taken])
             rank, room = rank + taken, room - taken
     return found
 
 
-def fullest(sizes: list[int], room: int) -> list[int]:
-    """Indexes of sizes (with repeats) whose sum comes closest to ``room`` from below, few pieces first."""
-    reach, best, depth = [1], 0, 0
-    within = (1 << (room + 1)) - 1
-    while sizes and min(sizes) * len(reach) <= room:
-        sums = 0
-        for s in sizes:
-            sums |= reach[-1] << s
-        reach.append(sums & within)
-        if reach[-1].bit_length() - 1 > best:
-            best, depth = reach[-1].bit_length() - 1, len(reach) - 1
-        if best == room or not reach[-1]:
-            break
-    chosen = []
-    for level in range(depth, 0, -1):
-        i = next(i for i, s in enumerate(sizes) if s <= best and reach[level - 1] >> (best - s) & 1)
-        chosen.append(i)
-        best -= sizes[i]
+def most_valuable(sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many pieces of each size give one sequence its greatest value."""
+    best, picks = np.zeros(CAPACITY + 1), []
+    for _ in range(CAPACITY // int(sizes.min())):
+        more, pick = best.copy(), np.full(CAPACITY + 1, -1)
+        for i, size in enumerate(sizes.tolist()):
+            value = best[:-size] + values[i]
+            better = value > more[size:] + 1e-12
+            more[size:][better] = value[better]
+            pick[size:][better] = i
+        best = more
+        picks.append(pick)
+    chosen, room = np.zeros(len(sizes)), int(best.argmax())
+    for pick in reversed(picks):
+        if pick[room] >= 0:
+            chosen[pick[room]] += 1
+            room -= int(sizes[pick[room]])
     return chosen
 
 
+def optimal_configurations(sizes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Configurations (columns: pieces of each size) and how many sequences of each hold all pieces in the fewest.
+
+    Solves the linear programme by generating columns: starting from sequences of one
+    size, the configuration that is worth most at the current prices of the sizes enters,
+    until none is worth more than a sequence and a little, ``NEARLY``.
+    """
+    per_sequence = CAPACITY // sizes
+    columns, uses = np.diag(per_sequence).astype(float), counts / per_sequence
+    for _ in range(50 * len(sizes)):
+        prices = np.linalg.solve(columns.T, np.ones(len(sizes)))
+        entering = most_valuable(sizes, prices)
+        if entering @ prices <= 1 + NEARLY:
+            break
+        change = np.linalg.solve(columns, entering)
+        ratios = np.where(change > 1e-9, uses / np.maximum(change, 1e-9), np.inf)
+        leaving = int(ratios.argmin())
+        uses = np.maximum(uses - ratios[leaving] * change, 0)
+        uses[leaving], columns[:, leaving] = ratios[leaving], entering
+    return columns.round().astype(int), uses
+
+
 def configured(groups: list[tuple[int, list[list[int]]]]) -> Iterator[Run]:
-    """Fill bins with configurations of the groups' sizes, then put the actual lengths in.
+    """Sequences by the optimal configurations of the groups' sizes, with actual lengths in the places.
 
-    Each configuration holds the largest size left and what fills the rest best, and is
-    used as often as its pieces last.
+    A configuration is used a whole number of times; the pieces that are left over stay in ``groups``.
     """
-    left = [[size, sum(c for _, _, c in members), members] for size, members in groups]
-    while left:
-        room = CAPACITY - left[0][0]
-        free = [g for g in left if g[0] <= room and g[1] > (g is left[0])]
-        chosen = [left[0], *(free[i] for i in fullest([g[0] for g in free], room))]
-        while True:
-            uses = {id(g): sum(g is other for other in chosen) for g in chosen}
-            scarce = next((g for g in chosen if g[1] < uses[id(g)]), None)
-            if scarce is None:
-                break
-            chosen.reverse()
-            chosen.remove(scarce)
-            chosen.reverse()
-        times = min(g[1] // uses[id(g)] for g in chosen)
+    if not groups:
+        return
+    sizes = np.array([size for size, _ in groups])
+    columns, uses = optimal_configurations(sizes, np.array([sum(c for _, _, c in members) for _, members in groups]))
+    for configuration, times in zip(columns.T.tolist(), np.floor(uses + 1e-6).astype(int).tolist(), strict=True):
+        chosen = [(members, n) for (_, members), n in zip(groups, configuration, strict=True) if n]
+        # Rounding can ask for a piece more than there is.
+        times = min([times, *(sum(c for _, _, c in members) // n for members, n in chosen)])
         while times:
-            # As many bins as get the same actual lengths: each group gives its pieces in order.
-            need, run = {}, times
-            for g in chosen:
-                need[id(g)] = need.get(id(g), 0) + 1
-            for g in {id(g): g for g in chosen}.values():
-                run = min(run, max(1, g[2][0][2] // need[id(g)]))
+            # As many sequences as get the same actual lengths: each group gives its pieces in order.
+            run = min([times, *(max(1, members[0][2] // n) for members, n in chosen)])
             pieces = []
-            for g in chosen:
-                length, rank, count = g[2][0]
-                pieces.append((length, rank))
-                g[1] -= run
-                g[2][0][1:] = [rank + run, count - run]
-                if count == run:
-                    g[2].pop(0)
+            for members, n in chosen:
+                for _ in range(n):
+                    length, rank, count = members[0]
+                    taken = min(run, count)
+                    pieces.append((length, rank))
+                    members[0][1:] = [rank + taken, count - taken]
+                    if count == taken:
+                        members.pop(0)
             yield run, pieces
             times -= run
-        left = [g for g in left if g[1]]
 
 
-def best_fit(runs: list[Run], counts: dict[int, int]) -> list[Run]:
-    """Add the small lengths, largest first, each to the fullest bins that have room for it."""
+def best_fit(runs: list[Run], left: list[tuple[int, int, int]]) -> list[Run]:
+    """Add the pieces left, (length, first rank, count), largest first, each to the fullest sequences with room for it."""
     order = itertools.count()
     open_runs = sorted((CAPACITY - sum(s for s, _ in pieces), next(order), n, pieces) for n, pieces in runs)
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
+    for length, rank, left_over in sorted(left, reverse=True):
+        while left_over:
             at = bisect.bisect_left(open_runs, (length,))
             if at == len(open_runs):
                 per_bin = CAPACITY // length
-                bins = max(1, left // per_bin)
-                each = min(per_bin, left)
+                bins = max(1, left_over // per_bin)
+                each = min(per_bin, left_over)
                 pieces = [(length, rank + i * bins) for i in range(each)]
                 bisect.insort(open_runs, (CAPACITY - each * length, next(order), bins, pieces))
-                rank, left = rank + each * bins, left - each * bins
+                rank, left_over = rank + each * bins, left_over - each * bins
                 continue
             room, _, n, pieces = open_runs.pop(at)
-            used = min(n, left)
+            used = min(n, left_over)
             bisect.insort(open_runs, (room - length, next(order), used, [*pieces, (length, rank)]))
             if used < n:
                 bisect.insort(open_runs, (room, next(order), n - used, [(s, r + used) for s, r in pieces]))
-            rank, left = rank + used, left - used
+            rank, left_over = rank + used, left_over - used
     return [(n, pieces) for _, _, n, pieces in open_runs]
 
 
@@ -143,9 +159,12 @@ def packing_plan(counts: dict[int, int]) -> np.ndarray:
     sequence after the row's, at that offset.
     """
     large = {s: c for s, c in counts.items() if s > SMALL}
-    small = {s: c for s, c in counts.items() if s <= SMALL}
+    groups = round_up(large, GROUPS)
+    runs = list(configured(groups))
+    left = [tuple(member) for _, members in groups for member in members]
+    left += [(s, 0, c) for s, c in counts.items() if s <= SMALL]
     plan, sequence = [(0, 0, 0, 0)], 0
-    for n, pieces in best_fit(list(configured(round_up(large, GROUPS))), small):
+    for n, pieces in best_fit(runs, left):
         offset = 0
         for length, rank in pieces:
             plan.append((length, rank, sequence, offset))

@@ -5,9 +5,10 @@ stream that is cut into blocks of ``BLOCK_WORDS`` words.  The mix is a sequence
 slots for blocks, dealt over output shards.  Which source fills a slot is drawn at
 random with the target shares; because the draws come from a shuffled, evenly
 spaced grid, the counts of each shard vary as multinomial counts do while their
-totals meet the targets to within a block.  A source's slots run through its
-blocks in a new pseudorandom order on each pass, so no block comes a third time
-before all came twice, and a join by block number brings the documents in.
+totals meet the targets.  A source's slots run through its blocks in a new
+pseudorandom order on each pass, the short block at its end last, so no block comes a
+third time before all came twice.  The last slot of a source takes only the words that
+its target still lacks.  A join by block number brings the documents in.
 
 All of it is DataFrame expressions; nothing depends on how rows are partitioned.
 """
@@ -71,14 +72,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def mix_slots(targets: DataFrame) -> DataFrame:
-    """Return (stream, block, turn, shard, position): every slot of the mix with the block it holds.
+    """Return (stream, block, limit, turn, shard, position): every slot of the mix with the block it holds.
 
-    ``turn`` counts the passes through the source's blocks from 0.
+    The slot takes the first ``limit`` words of the block; ``turn`` counts the passes
+    through the source's blocks from 0.
     """
     size, turns = F.col("source_size"), F.floor(F.col("target") / F.col("source_size"))
     plans = targets.where("source_size > 0").withColumn("blocks", F.ceil(size / BLOCK_WORDS))
-    rest = F.round((F.col("target") - turns * size) / BLOCK_WORDS).cast("long")
-    plans = plans.withColumn("slots", turns * F.col("blocks") + F.least(rest, F.col("blocks")))
+    plans = plans.withColumn("turns", turns).withColumn("rest", F.round(F.col("target") - turns * size).cast("long"))
+    plans = plans.withColumn("slots", F.col("turns") * F.col("blocks") + F.ceil(F.col("rest") / BLOCK_WORDS))
     plans = plans.withColumn("last", F.sum("slots").over(Window.orderBy("stream")))
     plans = plans.withColumn("all_slots", F.sum("slots").over(Window.partitionBy())).where("slots > 0")
     chunks = plans.withColumn("first", F.explode(F.expr(f"sequence(0L, slots - 1, {CHUNK}L)")))
@@ -86,12 +88,14 @@ def mix_slots(targets: DataFrame) -> DataFrame:
     slots = chunks.repartition(tasks, "stream", "first").withColumn(
         "slot", F.explode(F.expr(f"sequence(first, least(first + {CHUNK - 1}, slots - 1))"))
     )
-    turn = F.floor(F.col("slot") / F.col("blocks"))
+    turn, step = F.floor(F.col("slot") / F.col("blocks")), F.pmod("slot", "blocks")
+    full = F.floor(F.col("source_size") / BLOCK_WORDS)
+    block = F.when(step < full, permuted(step, F.greatest(full, F.lit(1)), F.struct("stream", turn))).otherwise(step)
+    limit = F.when(turn < F.col("turns"), BLOCK_WORDS).otherwise(F.least(F.lit(BLOCK_WORDS), F.col("rest") - step * BLOCK_WORDS))
     place = permuted(F.col("last") - F.col("slots") + F.col("slot"), F.col("all_slots"), F.lit("shards"))
     return slots.select(
-        "stream", permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.struct("stream", turn)).alias("block"),
-        turn.alias("turn"), place.alias("place"),
-    ).select("stream", "block", "turn", F.floor(F.col("place") / SHARD_BLOCKS).alias("shard"),
+        "stream", block.alias("block"), limit.alias("limit"), turn.alias("turn"), place.alias("place"),
+    ).select("stream", "block", "limit", "turn", F.floor(F.col("place") / SHARD_BLOCKS).alias("shard"),
              F.pmod("place", F.lit(SHARD_BLOCKS)).alias("position"))
 
 
@@ -109,9 +113,12 @@ def mix_layout(sizes: DataFrame, targets: DataFrame, key: str) -> DataFrame:
     )
     begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
     parts = parts.select(key, "stream", "block", (begin - F.col("start")).alias("first_word"),
+                         (begin - F.col("block") * BLOCK_WORDS).alias("place_in_block"),
                          (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - begin).alias("words"))
     # Spark judges the slots by the few rows they are generated from; both sides grow with the corpus, so neither is broadcast.
-    return parts.join(mix_slots(targets).hint("shuffle_merge"), ["stream", "block"]).drop("stream", "block")
+    filled = parts.join(mix_slots(targets).hint("shuffle_merge"), ["stream", "block"]).where("place_in_block < limit")
+    filled = filled.withColumn("words", F.least("words", F.col("limit") - F.col("place_in_block")))
+    return filled.drop("stream", "block", "place_in_block", "limit")
 
 
 def _sized(docs: DataFrame, row: Column) -> tuple[DataFrame, DataFrame]:

@@ -4,8 +4,9 @@ Rows are ordered by (hash of the text, doc_id), which keeps equal texts together
 Each pass over the narrow key table counts the bytes between evenly spaced probes
 around every boundary still sought, and the driver keeps the interval that holds the
 boundary.  A probe is accepted as soon as the bytes below it are within the tolerance
-of the wanted share.  Only a group of equal texts larger than that is divided, by
-doc_id.  With the splitters known, the documents are exchanged once.
+of the wanted share.  A boundary that falls into a group of equal texts moves to the
+group's nearer end, so the group stays whole; only a group that outweighs a whole
+shard is divided, by doc_id.  With the splitters known, the documents are exchanged once.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ class Splitter:
             key, inside = "doc_id", f"text_key = {self.text} AND doc_id >= {self.low} AND doc_id < {self.high}"
         return F.expr(f"CASE WHEN {inside} THEN CAST(({key} - {self.low}) DIV {self.width()} AS int) END")
 
-    def refine(self, sizes: dict[int, int], tolerance: float, doc_range: tuple[int, int]) -> None:
+    def refine(self, sizes: dict[int, int], shard_size: float, doc_range: tuple[int, int]) -> None:
         """Accept the nearest probe, or go on in the interval that holds the wanted place."""
         width, below, edges = self.width(), self.below, [(self.low, self.below)]
         for i in sorted(sizes):
@@ -58,8 +59,9 @@ class Splitter:
             edges.append((self.low + (i + 1) * width, below))
         at, reached = min(edges, key=lambda e: abs(e[1] - self.wanted))
         inner = max((e for e in edges if e[1] <= self.wanted), key=lambda e: (e[1], e[0]), default=edges[0])
-        last = width == 1 and self.text is not None
-        if abs(reached - self.wanted) <= tolerance or last or not sizes:
+        # At width 1 an interval holds one group of equal texts, or one row of such a group.
+        last = width == 1 and (self.text is not None or sizes.get(inner[0] - self.low, 0) <= shard_size)
+        if abs(reached - self.wanted) <= TOLERANCE * shard_size or last or not sizes:
             self.found = True
             self.text, self.doc = (at, None) if self.text is None else (self.text, at)
         elif width == 1:
@@ -77,7 +79,7 @@ def find_splitters(keys: DataFrame, shards: int) -> list[Splitter]:
         probes = F.array_compact(F.array(*[F.when(s.probe().isNotNull(), F.struct(F.lit(i).alias("i"), s.probe().alias("probe"))) for i, s in enumerate(sought)]))
         counted = keys.select("size", F.explode(probes).alias("p")).groupBy("p").agg(F.sum("size").alias("size")).collect()
         for i, s in enumerate(sought):
-            s.refine({r.p.probe: r["size"] for r in counted if r.p.i == i}, TOLERANCE * total / shards if total else 0, (first, last))
+            s.refine({r.p.probe: r["size"] for r in counted if r.p.i == i}, (total or 0) / shards, (first, last))
     return splitters
 
 
@@ -85,10 +87,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Return (doc_id, text, shard, slot): every row of ``docs`` (doc_id, text) in its shard.
 
     Slots number the rows of a shard from 0 without gaps.  A row weighs its text's
-    UTF-8 bytes and one more, so NULL and empty texts count too; other columns are
-    ignored.  An empty table gives an empty result.
+    UTF-8 bytes and one more, so NULL and empty texts count too, as equal ones; other
+    columns are ignored.  An empty table gives an empty result.
     """
-    text_key = F.shiftrightunsigned(F.xxhash64("text"), 64 - KEY_BITS)
+    text_key = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 64 - KEY_BITS)
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
     keys = stored(docs.select(text_key.alias("text_key"), "doc_id", size.alias("size")), "shard_keys")
     shard = F.lit(0)

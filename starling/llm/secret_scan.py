@@ -1,7 +1,7 @@
 """Find secrets in texts: known forms, and other tokens that look random.
 
 Known forms are assignments to names such as ``password``, access keys and long hex
-strings.  Every other token of key characters with a digit goes through a battery of
+strings.  Every other token of 20 key characters or more goes through a battery of
 randomness tests in the alphabet that it seems to use: a chi-squared test of uniform
 letters, a runs test and a serial-correlation test.  A token counts as random if the
 battery finds nothing against it while its letters are far more even than those of
@@ -27,13 +27,15 @@ KNOWN = {
 }
 #: The value of an assignment has at least 8 characters.
 LONG_VALUE = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8,}$"""
-#: Tokens to test: at least 20 characters, one of them a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+#: Tokens to test; shorter ones tell random letters from names and words too seldom.
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 #: Alphabets by the tokens that fit them; the collision rate is that of digits or letters in names and words.
 ALPHABETS = (
     (r"^[0-9a-f]+$", "0123456789abcdef", 0.14),
     (r"^[0-9A-F]+$", "0123456789ABCDEF", 0.14),
     (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
+    (r"^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", 0.066),
+    (r"^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 0.06),
     (r"^", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 0.06),
 )
 #: Share of false discoveries among the random tokens, and the z-score at which a test rejects randomness.
@@ -41,9 +43,19 @@ FALSE_DISCOVERIES = 0.01
 UNLIKELY = 3.3
 #: Steps of the significance scale per factor of ten, and its end.
 STEPS, LAST_STEP = 20, 600
+#: A token of this length has weight 1 on the significance scale.
+UNIT_LENGTH = 32
+#: Matches of a text that are worked on together, so that time doesn't grow with their square.
+PART = 128
 MASK = "[SECRET]"
 
 
+def in_parts(values: Column) -> Column:
+    """The array ``values``, cut into arrays of ``PART`` elements."""
+    starts = F.sequence(F.lit(0), F.floor(F.size(values) / PART).cast("int"))
+    return F.transform(starts, lambda i: F.slice(values, i * PART + 1, PART))
+
+
 def found_spans(text: Column, pattern: str, kind: str) -> Column:
     """Array of (start, end, rank, kind, found) for every match, in code points; empty if there is none."""
     rank = [*KNOWN, "random"].index(kind)
@@ -51,6 +63,7 @@ def found_spans(text: Column, pattern: str, kind: str) -> Column:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.filter(F.zip_with(gaps, hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit"))), lambda x: x["hit"].isNotNull())
     none = F.array().cast("array<struct<start:int,end:int,rank:int,kind:string,found:string>>")
+    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
@@ -58,7 +71,12 @@ def found_spans(text: Column, pattern: str, kind: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), x["hit"].alias("found"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    def append(state: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"]))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    parts = F.transform(in_parts(pairs), lambda part: F.aggregate(part, first, add))
+    spans = F.aggregate(parts, first, append, lambda state: state["spans"])
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
@@ -111,7 +129,7 @@ def significance(token: Column) -> Column:
         runs_z = (runs - expected) / F.greatest(F.sqrt(F.abs((expected - 1) * (expected - 2)) / (n - 1)), F.lit(0.5))
         serial_z = _total(F.transform(steps, lambda s: s["a"] * s["b"])) * 12 / F.sqrt(n - 1)
         random = (uniform < UNLIKELY) & (F.abs(runs_z) < UNLIKELY) & (F.abs(serial_z) < UNLIKELY)
-        weighted = _lower_tail(as_text) * 32 / n
+        weighted = _lower_tail(as_text) * UNIT_LENGTH / n
         step = F.floor(-F.log10(F.greatest(weighted, F.lit(1e-29))) * STEPS)
         return F.when(random, F.greatest(step, F.lit(0))).otherwise(0).cast("int")
 
@@ -122,8 +140,11 @@ def significance(token: Column) -> Column:
 def discovery_step(docs: DataFrame) -> int:
     """The least significance at which the tokens of all ``docs`` hold the false-discovery rate."""
     tokens = docs.where(F.col("text").rlike(TOKEN)).select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token"))
-    counts = dict(tokens.groupBy(significance(F.col("token")).alias("step")).count().collect())
-    total, above, least = sum(counts.values()), 0, LAST_STEP
+    found = tokens.groupBy(significance(F.col("token")).alias("step")).agg(F.count("*").alias("n"), F.sum(F.length("token")).alias("length"))
+    rows = found.collect()
+    counts = {r.step: r.n for r in rows}
+    # The weights must average 1: their sum, not the number of tokens, is what the chance findings grow with.
+    total, above, least = sum(r.length for r in rows) / UNIT_LENGTH, 0, LAST_STEP
     for step in range(LAST_STEP, 0, -1):
         above += counts.get(step, 0)
         if above and 10 ** (-step / STEPS) * total <= FALSE_DISCOVERIES * above:
@@ -135,10 +156,14 @@ def all_secrets(text: Column, least: int) -> Column:
     """Known secrets and random tokens that don't overlap them, sorted by start and kind."""
     known = known_secrets(text)
     tokens = F.filter(found_spans(text, TOKEN, "random"), lambda s: significance(s["found"]) >= least)
-    both = F.struct(known.alias("known"), tokens.alias("tokens"))
+    parts = F.transform(in_parts(known), lambda p: F.struct(F.array_min(p["start"]).alias("start"), F.array_max(p["end"]).alias("end"), p.alias("spans")))
+    both = F.struct(known.alias("known"), parts.alias("parts"), tokens.alias("tokens"))
 
     def joined(x: Column) -> Column:
-        apart = F.filter(x["tokens"], lambda t: ~F.exists(x["known"], lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+        def meets(t: Column, k: Column) -> Column:
+            return (k["start"] < t["end"]) & (t["start"] < k["end"])
+
+        apart = F.filter(x["tokens"], lambda t: ~F.exists(x["parts"], lambda p: F.coalesce(meets(t, p), F.lit(False)) & F.exists(p["spans"], lambda k: meets(t, k))))
         return F.array_sort(F.concat(x["known"], apart))
 
     return F.when(text.rlike(TOKEN), F.transform(F.array(both), joined)[0]).otherwise(known)

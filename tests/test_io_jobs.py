@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starling.plans import jobs, silver
 from starling.schemas import RAW_TABLES, RAW_SCHEMAS
 from starling.session import Tables
-from starling.sources import incremental
+from starling.sources import files, incremental
 from starling.sources.files import read_csv
 from tests.conftest import data_dir
 
@@ -68,6 +68,26 @@ def test_declared_csv_scan_round_trips_reviews(spark):
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_in_values_is_split(spark, monkeypatch, line_end):
+    src = spark.read.parquet(f"{data_dir('sf0.01')}/raw_reviews.parquet")
+    path = os.path.join(fresh("split"), "raw_reviews.csv")
+    write_csv(src, path, line_end)
+    monkeypatch.setattr(files, "SPLIT_BYTES", os.path.getsize(path) // 20)
+    assert files.spans_lines(spark, path)
+    back = read_csv(spark, path, RAW_SCHEMAS["raw_reviews"])
+    assert back.rdd.getNumPartitions() >= 20
+    assert back.columns == src.columns
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_records_over_several_splits(spark):
+    """Made-up lines: a record that fills a whole split, a quote inside a plain value, an empty split."""
+    splits = [['a,"b', 'c'], ['d', 'e'], [], ['",f', '5" pipe,x'], ['"y""', '",1', '2,"3"']]
+    lines = spark.sparkContext.parallelize(range(len(splits)), len(splits)).flatMap(lambda n: splits[n])
+    assert files.csv_records(lines, "\n").collect() == ['a,"b\nc\nd\ne\n",f', '5" pipe,x', '"y""\n",1', '2,"3"']
+
+
 def test_directory_ingest_only_takes_csv_and_replaces(spark, csv_folder):
     bronze = fresh("bronze")
     first = {r["table_name"]: r["row_count"] for r in jobs.ingest_directory(spark, csv_folder, bronze).collect()}

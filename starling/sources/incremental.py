@@ -1,12 +1,10 @@
 """Incremental ingestion of newly delivered CSV files into bronze tables.
 
-Deliveries land in one folder as ``<table>__<n>.csv``.  Each bronze table is
-fed by a file-source stream restricted to its own files and run with the
-``availableNow`` trigger: the stream's checkpoint records every file it has
-taken, and Spark's file sink commits each micro-batch atomically in its
-metadata log.  A run therefore appends exactly the files not ingested
-before; a run stopped midway is resumed by the next one without duplicates
-or gaps, and a run that finds no new file writes nothing.
+Deliveries land in one folder as ``<table>__<n>.csv``.  The rows of each file become a
+partition of its bronze table, named after the file.  A partition is written elsewhere
+and appears at once, by a rename, so the partitions tell which files were ingested: a run
+appends exactly the others, one stopped midway is resumed by the next without duplicates
+or gaps, and one that finds no new file writes nothing.  Runs take turns.
 """
 
 from __future__ import annotations
@@ -17,35 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.schemas import RAW_SCHEMAS, RAW_TABLES, string_schema
-from starling.sources.files import _NULL_MARK, path_exists
-from starling.streaming.common import ANY_AGE, drain
+from starling.sources.files import hadoop_path, list_csv_files, path_exists, read_csv, write_parquet
 
 
-def start_ingest(spark: SparkSession, landing: str, table: str, bronze_root: str, checkpoint_root: str,
-                 line_sep: str = "\n", files_per_batch: int = 100, trigger: dict | None = None):
-    schema = string_schema([f.name for f in RAW_SCHEMAS[table].fields])
-    stream = (
-        spark.readStream.schema(schema)
-        .options(header="true", multiLine="true", encoding="UTF-8", quote='"', escape='"',
-                 lineSep=line_sep, nullValue=_NULL_MARK, pathGlobFilter=f"{table}__*.csv",
-                 maxFilesPerTrigger=str(files_per_batch), maxFileAge=ANY_AGE,
-                 enforceSchema="false", mode="FAILFAST")
-        .csv(landing)
-        .withColumn("_source_file", F.col("_metadata.file_name"))
-    )
-    return (
-        stream.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_root}/{table}")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(f"{bronze_root}/{table}")
-    )
-
+def ingest_new_files(spark: SparkSession, landing: str, bronze_root: str, work_root: str, tables: Iterable[str] = RAW_TABLES) -> None:
+    """Append every not-yet-ingested delivery file to its bronze table.
 
-def ingest_new_files(spark: SparkSession, landing: str, bronze_root: str, checkpoint_root: str,
-                     tables: Iterable[str] = RAW_TABLES, line_sep: str = "\n") -> None:
-    """Append every not-yet-ingested delivery file to its bronze table."""
+    ``work_root`` holds unfinished partitions and lies on the same storage as ``bronze_root``.
+    """
     for table in tables:
-        drain(start_ingest(spark, landing, table, bronze_root, checkpoint_root, line_sep))
+        if path_exists(spark, f"{bronze_root}/{table}/_spark_metadata"):
+            raise ValueError(f"{table} was written by a stream, whose file list would hide new files; ingest into a new folder")
+        schema = string_schema([f.name for f in RAW_SCHEMAS[table].fields])
+        for path in list_csv_files(spark, landing, f"{table}__*.csv"):
+            name = path.rsplit("/", 1)[-1]
+            target, fs = hadoop_path(spark, f"{bronze_root}/{table}/_source_file={name}")
+            if fs.exists(target):
+                continue
+            unfinished, _ = hadoop_path(spark, f"{work_root}/{table}/{name}")
+            write_parquet(read_csv(spark, path, schema), unfinished.toString())
+            fs.mkdirs(target.getParent())
+            if not fs.rename(unfinished, target):
+                raise OSError(f"cannot move {unfinished} to {target}")
 
 
 def bronze_counts(spark: SparkSession, bronze_root: str, tables: Iterable[str] = RAW_TABLES) -> DataFrame:

@@ -168,6 +168,28 @@ def test_incremental_ingest_takes_each_file_once(spark):
         assert sorted(r["_source_file"] for r in files) == [f"{t}__1.csv", f"{t}__2.csv"]
 
 
+def test_incremental_ingest_splits_files_and_resumes_after_a_stop(spark, monkeypatch):
+    src = spark.read.parquet(f"{data_dir('sf0.001')}/raw_reviews.parquet")
+    landing, work = fresh("landing"), fresh("inc")
+    for n in (1, 2):
+        write_csv(src, f"{landing}/raw_reviews__{n}.csv")
+    monkeypatch.setattr(files, "SPLIT_BYTES", os.path.getsize(f"{landing}/raw_reviews__1.csv") // 4)
+
+    def stop_at_second(spark, path, schema):
+        if path.endswith("__2.csv"):
+            raise InterruptedError
+        return read_csv(spark, path, schema)
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(incremental, "read_csv", stop_at_second)
+        incremental.ingest_new_files(spark, landing, f"{work}/bronze", f"{work}/ck", ["raw_reviews"])
+    incremental.ingest_new_files(spark, landing, f"{work}/bronze", f"{work}/ck", ["raw_reviews"])
+    bronze = spark.read.parquet(f"{work}/bronze/raw_reviews")
+    assert bronze.columns == [*src.columns, "_source_file"] and len(bronze.inputFiles()) >= 8
+    rows, twice = bronze.drop("_source_file"), src.union(src)
+    assert rows.exceptAll(twice).count() == 0 and twice.exceptAll(rows).count() == 0
+
+
 def test_jdbc_publish_twice_and_read_back(spark):
     import uuid
 

@@ -35,7 +35,7 @@ from starling.plans import silver as S
 from starling.plans.jobs import KeyViolationError, run_concurrently
 from starling.schemas import GOLD_KEYS, RAW_SCHEMAS
 from starling.sources.files import path_exists
-from starling.sources.keyed import merge_into, read_keyed, read_version, write_buckets
+from starling.sources.keyed import PLACE, merge_into, read_keyed, read_version, write_buckets
 
 LOG = "_applied"
 
@@ -52,6 +52,8 @@ PARTS_SCHEMA = _struct(
     capture=_struct(customer_id=TEXT, purchased=TIME, delivered=TIME, estimated_date=DATE),
     copies=LONG, paid=T.DecimalType(28, 4), payment_types=T.ArrayType(TEXT), score_sum=LONG, scores=LONG,
 )
+#: Parts of an order that are equal in these merge.
+PART = ("order_id", "item", "capture")
 FACT_SCHEMA = _struct(
     order_id=TEXT, customer_key=TEXT, product_key=TEXT, seller_key=TEXT, order_date=DATE, order_purchase_timestamp=TIME,
     order_delivered_customer_date=TIME, delivered_date=DATE, estimated_date=DATE, item_price=DOUBLE, item_freight_value=DOUBLE,
@@ -90,13 +92,13 @@ def order_parts(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def merge_parts(parts: DataFrame) -> DataFrame:
-    """One row for each distinct line, capture, and rest (payments and reviews) of an order."""
-    merged = parts.groupBy("order_id", "item", "capture").agg(
+    """One row for each distinct line, capture, and rest (payments and reviews) of an order, in its place."""
+    merged = parts.groupBy(*PLACE, *PART).agg(
         F.sum("copies").alias("copies"), F.sum("paid").alias("paid"),
         F.array_distinct(F.flatten(F.collect_set("payment_types"))).alias("payment_types"),
         F.sum("score_sum").alias("score_sum"), F.sum("scores").alias("scores"),
     )
-    return merged.select([F.col(f.name).cast(f.dataType) for f in PARTS_SCHEMA])
+    return merged.select(*PLACE, *[F.col(f.name).cast(f.dataType) for f in PARTS_SCHEMA])
 
 
 def fact_lines(parts: DataFrame) -> DataFrame:
@@ -207,7 +209,7 @@ def apply_delivery(spark: SparkSession, raw: Mapping[str, DataFrame], root: str,
         return lambda: merge_into(rows, f"{root}/{name}", key, version, merge)
 
     tasks = {name: merged(name, rows) for name, rows in small_states(raw).items()}
-    tasks["parts"] = lambda: merge_into(order_parts(raw), f"{root}/order_parts", "order_id", version, merge_parts)
+    tasks["parts"] = lambda: merge_into(order_parts(raw), f"{root}/order_parts", "order_id", version, merge_parts, by=PART)
     buckets = run_concurrently(tasks)["parts"]
     renewed = fact_lines(read_version(spark, f"{root}/order_parts", PARTS_SCHEMA, version))
     write_buckets(renewed, f"{root}/fact", "order_id", version, buckets)

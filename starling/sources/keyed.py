@@ -12,7 +12,7 @@ Layout: ``version=<v>/of=<number of buckets>/bucket=<b>``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ LEAST_BUCKETS = 32
 BUCKET_BYTES = 256 << 20
 #: Most tasks that write one bucket.
 BUCKET_TASKS = 8
+#: Where a row is dealt to: its bucket, and the share of it that one task has.
+PLACE = ("bucket", "share")
 
 
 def _numbered(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
@@ -70,23 +72,36 @@ def _bucket(key: str, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 
 
-def write_buckets(rows: DataFrame, root: str, key: str, version: int, count: int) -> None:
-    """Write ``rows`` as version ``version`` of the buckets they fall in, replacing what those held.
+def _deal(rows: DataFrame, key: str, count: int, by: Sequence[str]) -> DataFrame:
+    """The rows with their ``PLACE``, moved there; rows that are equal in ``by`` meet in one task.
 
     Several tasks share a bucket, as one key may hold much of the table.
     """
-    placed = rows.withColumns({"of": F.lit(count), "bucket": _bucket(key, count)})
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(BUCKET_TASKS))
-    placed.repartition("bucket", share).write.mode("overwrite").partitionBy("of", "bucket").parquet(f"{root}/version={version}")
+    share = F.pmod(F.xxhash64(*by), F.lit(BUCKET_TASKS))
+    return rows.withColumns(dict(zip(PLACE, (_bucket(key, count), share)))).repartition(*PLACE)
+
+
+def _write(dealt: DataFrame, root: str, version: int, count: int) -> None:
+    placed = dealt.drop("share").withColumn("of", F.lit(count))
+    placed.write.mode("overwrite").option("compression", "zstd").partitionBy("of", "bucket").parquet(f"{root}/version={version}")
+
+
+def write_buckets(rows: DataFrame, root: str, key: str, version: int, count: int) -> None:
+    """Write ``rows`` as version ``version`` of the buckets they fall in, replacing what those held."""
+    _write(_deal(rows, key, count, rows.columns), root, version, count)
 
 
 def merge_into(rows: DataFrame, root: str, key: str, version: int, merge: Callable[[DataFrame], DataFrame],
-               bucket_bytes: int = BUCKET_BYTES) -> int:
+               bucket_bytes: int = BUCKET_BYTES, by: Sequence[str] = ()) -> int:
     """Merge ``rows`` into the table under ``root`` as ``version``, a number above all earlier ones.
 
     ``merge`` reduces the old and new rows of each key.  Repeating the latest version
     after a stop starts from the same earlier rows and so changes nothing.  Returns the
     number of buckets that the table has now.
+
+    Where only rows that are equal in certain columns merge, the key among them, naming
+    these as ``by`` saves a shuffle: ``merge`` then gets rows that are in their ``PLACE``
+    already, and groups by that as well.
     """
     spark = rows.sparkSession
     count, current = latest_buckets(spark, root, version)
@@ -102,5 +117,8 @@ def merge_into(rows: DataFrame, root: str, key: str, version: int, merge: Callab
         current = {b: folder for b, folder in current.items() if b in touched}
     if current:
         rows = rows.unionByName(read_folders(spark, list(current.values()), rows.schema))
-    write_buckets(merge(rows), root, key, version, grown)
+    if by:
+        _write(merge(_deal(rows, key, grown, by)), root, version, grown)
+    else:
+        write_buckets(merge(rows), root, key, version, grown)
     return grown

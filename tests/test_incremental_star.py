@@ -12,6 +12,7 @@ from starling.plans.gold import Gold
 from starling.plans.jobs import KeyViolationError
 from starling.plans.silver import Silver
 from starling.schemas import GOLD_KEYS, RAW_SCHEMAS
+from starling.sources import keyed
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import RAW_NAMES, data_dir
 
@@ -52,6 +53,12 @@ def test_equals_a_full_build_after_every_delivery(spark, scratch_dir, folder, or
     assert keys.distinct().count() == keys.count()
 
 
+def test_order_parts_move_once_to_merge_and_be_stored(spark):
+    parts = star.order_parts(deliveries(spark, "sf0.001", (0,))[0])
+    merged = star.merge_parts(keyed._deal(parts, "order_id", keyed.LEAST_BUCKETS, star.PART))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_a_stopped_delivery_is_invisible_and_can_be_replaced(spark, scratch_dir, monkeypatch):
     root = f"{scratch_dir}/{uuid.uuid4().hex}"
     first, stopped, other = deliveries(spark, "sf0.001", (0, 1, 2))

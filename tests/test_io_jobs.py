@@ -101,6 +101,15 @@ def test_directory_ingest_only_takes_csv_and_replaces(spark, csv_folder):
     assert spark.read.parquet(f"{bronze}/raw_orders").count() == first["raw_orders"]
 
 
+def test_directory_ingest_splits_large_files(spark, monkeypatch, csv_folder):
+    monkeypatch.setattr(files, "SPLIT_BYTES", os.path.getsize(f"{csv_folder}/raw_reviews.csv") // 4)
+    bronze = fresh("bronze")
+    counts = dict(jobs.ingest_directory(spark, csv_folder, bronze).collect())
+    back, src = (spark.read.parquet(p) for p in (f"{bronze}/raw_reviews", f"{data_dir('sf0.001')}/raw_reviews.parquet"))
+    assert counts["raw_reviews"] == src.count() and len(back.inputFiles()) >= 4
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
 def test_parquet_overwrite_keeps_only_second_write(spark):
     orders = spark.read.parquet(f"{data_dir('sf0.01')}/raw_orders.parquet")
     back = jobs.parquet_overwrite_roundtrip(orders.limit(5), orders, os.path.join(fresh("rt"), "t"))

@@ -20,16 +20,22 @@ MAGIC = b"WAVELET1"
 BLOCK = 1 << 19
 
 
+def _compressed(block: bytes) -> bytes:
+    """Bit-planes repeat little but runs of equal bytes, so only those are looked for."""
+    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return packer.compress(block) + packer.flush()
+
+
 def write_matrix(values: np.ndarray, extra: dict, out: BinaryIO) -> None:
     """Write ``values`` (unsigned, below 2**32) and the JSON-ready ``extra``."""
     planes, body = [], []
     narrow = values.astype(np.uint16) if len(values) and values.max() < 65536 else values
     for bit in range(int(values.max()).bit_length() - 1 if len(values) else -1, -1, -1):
-        ones = (narrow >> bit) & 1 != 0
+        ones = (narrow & narrow.dtype.type(1 << bit)).astype(bool)
         packed = np.packbits(ones)
-        blocks = [zlib.compress(packed[i:i + BLOCK // 8].tobytes(), 1) for i in range(0, len(packed), BLOCK // 8)]
-        counts = np.add.reduceat(ones, np.arange(0, len(ones), BLOCK), dtype=np.int64)
-        planes.append({"bit": bit, "sizes": [len(b) for b in blocks], "ones": counts.tolist()})
+        blocks = [_compressed(packed[i:i + BLOCK // 8].tobytes()) for i in range(0, len(packed), BLOCK // 8)]
+        counts = [int(np.count_nonzero(ones[i:i + BLOCK])) for i in range(0, len(ones), BLOCK)]
+        planes.append({"bit": bit, "sizes": [len(b) for b in blocks], "ones": counts})
         body += blocks
         narrow = np.concatenate((narrow.compress(~ones), narrow.compress(ones)))
     header = json.dumps({"length": len(values), "planes": planes, "extra": extra}).encode()
